@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.plans import analytics, clean, raw
+from serieslake.plans import analytics, clean, quality_reports, raw, sql_reports
 from serieslake.sources.tables import read_source, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
@@ -41,6 +41,7 @@ COMMENTS = {
     "range_stats_sql": "Population range statistics, computed in SQL.",
     "best_year_per_series_sql": "Best year per series with labels, computed in SQL.",
     "series_with_annual_sql": "Headline series first quarters beside population, computed in SQL.",
+    "quarantine_observations": "Raw observation rows that break a hard rule, with the rules broken.",
 }
 
 
@@ -217,3 +218,76 @@ def partial_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def population_stats_by_nation(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.population_stats_by_nation(clean_population_rows(spark, source_dir), *POPULATION_YEARS)
+
+
+# ---------------------------------------------------------------- SQL versions
+
+def range_stats_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population range statistics in SQL over views, stored."""
+    df = sql_reports.range_stats_sql(clean_population_rows(spark, source_dir), *POPULATION_YEARS)
+    return store_table(df, "range_stats_sql", COMMENTS["range_stats_sql"])
+
+
+def best_year_per_series_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best year per series with labels in SQL over views, stored."""
+    df = sql_reports.best_year_per_series_sql(
+        clean_observation_rows(spark, source_dir),
+        clean_series_rows(spark, source_dir),
+        clean_sector_rows(spark, source_dir),
+        clean_measure_rows(spark, source_dir),
+    )
+    return store_table(df, "best_year_per_series_sql", COMMENTS["best_year_per_series_sql"])
+
+
+def series_with_annual_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline series' first quarters beside population in SQL, stored."""
+    df = sql_reports.series_with_annual_sql(
+        clean_observation_rows(spark, source_dir),
+        clean_population_rows(spark, source_dir),
+        HEADLINE_SERIES,
+        FIRST_QUARTER,
+    )
+    return store_table(df, "series_with_annual_sql", COMMENTS["series_with_annual_sql"])
+
+
+# ---------------------------------------------------------------- quality reports
+
+def quality_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows failing each observation rule, hard and soft."""
+    return quality_reports.quality_rule_counts(source_observations(spark, source_dir))
+
+
+def quarantine_bad_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the quarantine and the clean table from one parse; returns the quarantine."""
+    kept, quarantined = quality_reports.quarantine_observations(source_observations(spark, source_dir))
+    stored = store_table(quarantined, "quarantine_observations", COMMENTS["quarantine_observations"])
+    store_table(kept, "clean_observations", COMMENTS["clean_observations"])
+    return stored
+
+
+def orphan_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_reports.orphan_observations(
+        clean_observation_rows(spark, source_dir), clean_series_rows(spark, source_dir)
+    )
+
+
+def unlabeled_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_reports.unlabeled_series(
+        clean_series_rows(spark, source_dir),
+        clean_sector_rows(spark, source_dir),
+        clean_measure_rows(spark, source_dir),
+    )
+
+
+def duplicate_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_reports.duplicate_observations(source_observations(spark, source_dir))
+
+
+def series_span_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_reports.series_span_check(
+        clean_series_rows(spark, source_dir), clean_observation_rows(spark, source_dir)
+    )
+
+
+def landing_batch_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_reports.landing_batch_stats(source_observations(spark, source_dir))

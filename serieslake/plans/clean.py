@@ -28,17 +28,20 @@ QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
 KNOWN_PERIODS = ["Q01", "Q02", "Q03", "Q04", "Q05"]
 
 
-def parse_observations(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed observation columns (before any filter), plus ``keep`` unchanged."""
-    keep = keep or []
-    return raw.select(
+def observation_exprs() -> list:
+    """The typed observation columns as expressions over the raw columns."""
+    return [
         clean_text("series_id").alias("series_id"),
         parse_int(F.col("year")).alias("year"),
         clean_text("period").alias("period"),
         parse_decimal(F.col("value")).alias("value"),
         clean_text("footnote_codes").alias("footnote_codes"),
-        *keep,
-    )
+    ]
+
+
+def parse_observations(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed observation columns (before any filter), plus ``keep`` unchanged."""
+    return raw.select(*observation_exprs(), *(keep or []))
 
 
 def observation_rules() -> list[Rule]:
