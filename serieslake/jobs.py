@@ -12,8 +12,10 @@ table.  Parameters of the standard reports are module constants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from serieslake.plans import analytics, clean, quality_reports, raw, sql_reports
+from serieslake.operators.regression import linear_fit
+from serieslake.plans import analytics, clean, population, quality_reports, raw, revisions, sql_reports
 from serieslake.sources.tables import read_source, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
@@ -23,6 +25,8 @@ HEADLINE_SERIES = "PRS7700011000000"
 FIRST_QUARTER = "Q01"
 # How many best years per series the ranking report keeps.
 TOP_YEARS = 3
+# Years the population gaps are filled for.
+TREND_YEARS = (2013, 2026)
 
 COMMENTS = {
     "raw_observations": "Observation rows of every landed data file, as published.",
@@ -42,6 +46,7 @@ COMMENTS = {
     "best_year_per_series_sql": "Best year per series with labels, computed in SQL.",
     "series_with_annual_sql": "Headline series first quarters beside population, computed in SQL.",
     "quarantine_observations": "Raw observation rows that break a hard rule, with the rules broken.",
+    "current_observations": "Latest landed value per series, year and period.",
 }
 
 
@@ -291,3 +296,63 @@ def series_span_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_batch_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_reports.landing_batch_stats(source_observations(spark, source_dir))
+
+
+# ---------------------------------------------------------------- population feed
+
+def population_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return population.population_history(read_source(spark, source_dir, "population_fetches"))
+
+
+def population_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return population.population_revisions(population_history(spark, source_dir))
+
+
+def validate_population_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return population.validate_population_payload(read_source(spark, source_dir, "population_fetches"))
+
+
+def population_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return population.population_schema_drift(read_source(spark, source_dir, "population_fetches"))
+
+
+def population_trend_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return population.population_trend_fill(clean_population_rows(spark, source_dir), *TREND_YEARS)
+
+
+def series_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of each series' yearly totals (NaN totals left out)."""
+    totals = annual_total_rows(spark, source_dir).filter(~F.isnan("total_value"))
+    fit = linear_fit(totals, ["series_id"], "year", "total_value")
+    return fit.filter(F.col("n_distinct_x") >= 2).select(
+        "series_id", F.col("n_points").alias("n_years"), "slope", "intercept"
+    )
+
+
+# ---------------------------------------------------------------- current values and revisions
+
+def landed_clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.landed_clean_rows(source_observations(spark, source_dir))
+
+
+def upsert_current_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the landed rows into the stored current-values table and returns it."""
+    rows = landed_clean_rows(spark, source_dir)
+    empty = rows.select(*revisions.CURRENT_COLUMNS).limit(0)
+    merged = revisions.merge_current(empty, rows)
+    return store_table(merged, "current_observations", COMMENTS["current_observations"])
+
+
+def observation_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.observation_revisions(landed_clean_rows(spark, source_dir))
+
+
+def current_best_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best year per series over current values only, with labels."""
+    current = revisions.current_observations(landed_clean_rows(spark, source_dir))
+    return analytics.best_year_per_series(
+        current,
+        clean_series_rows(spark, source_dir),
+        clean_sector_rows(spark, source_dir),
+        clean_measure_rows(spark, source_dir),
+    )
