@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.operators.regression import linear_fit
-from serieslake.plans import analytics, clean, population, quality_reports, raw, revisions, sql_reports
+from serieslake.plans import analytics, clean, population, quality_reports, raw, revisions, sql_reports, sync
 from serieslake.sources.tables import read_source, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
@@ -356,3 +356,54 @@ def current_best_year(spark: SparkSession, source_dir: str) -> DataFrame:
         clean_sector_rows(spark, source_dir),
         clean_measure_rows(spark, source_dir),
     )
+
+
+# ---------------------------------------------------------------- listings and sync plans
+
+def extract_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.extract_links(read_source(spark, source_dir, "listing_pages"))
+
+
+def listing_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.listing_items(extract_links(spark, source_dir))
+
+
+def build_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.build_manifest(read_source(spark, source_dir, "listing_pages"))
+
+
+def plan_sync_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.plan_by_size(
+        build_manifest(spark, source_dir),
+        read_source(spark, source_dir, "remote_files"),
+        read_source(spark, source_dir, "landed_files"),
+    )
+
+
+def plan_sync_by_hash(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.plan_by_hash(
+        build_manifest(spark, source_dir),
+        read_source(spark, source_dir, "remote_files"),
+        read_source(spark, source_dir, "landed_files"),
+    ).drop("source_url")
+
+
+def landed_only_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.landed_only_files(read_source(spark, source_dir, "landed_files"), build_manifest(spark, source_dir))
+
+
+def listing_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sync.listing_snapshot_diff(read_source(spark, source_dir, "listing_pages"))
+
+
+def payload_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The digest policy replayed over every population response."""
+    landed = read_source(spark, source_dir, "landed_files")
+    initial = (
+        landed.filter(F.col("path") == sync.POPULATION_DOCUMENT)
+        .select(F.md5("content").alias("md5"))
+        .first()
+    )
+    return sync.payload_change_log(
+        read_source(spark, source_dir, "population_fetches"), initial["md5"] if initial else None
+    )

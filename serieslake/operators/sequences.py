@@ -13,7 +13,8 @@ task.  ``with_previous`` splits each key's sequence into ordered buckets
 4. the first row of each bucket takes that carried value.
 
 The result equals a lag over the whole key, while no task holds more than one
-bucket of one key.
+bucket of one key.  With no keys the whole table is one sequence and only the
+small table of bucket summaries is ordered by a single task.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def with_previous(
         "_first_in", F.row_number().over(w_in) == 1
     )
     summaries = tagged.groupBy(*keys, b).agg(F.max_by(F.col(value), order_struct).alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy(b)
+    w_b = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
     carried = summaries.select(*keys, b, F.lag("_last").over(w_b).alias("_prev_bucket"))
     joined = inner.join(
         carried.withColumnsRenamed({k: f"_k_{k}" for k in keys + [b]}),
