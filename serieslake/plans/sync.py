@@ -57,6 +57,36 @@ def link_name(href: F.Column) -> F.Column:
     return F.when(F.size(segments) > 0, F.element_at(segments, -1))
 
 
+def _is_file_link(skip_names: Sequence[str]):
+    def keep(link: F.Column) -> F.Column:
+        name = link_name(link["href"])
+        return (
+            name.isNotNull()
+            & ~name.isin(list(skip_names))
+            & ~link["href"].startswith("?")
+            & ~link["text"].contains(PARENT_LINK_TEXT)
+        )
+
+    return keep
+
+
+def page_names(pages: DataFrame, skip_names: Sequence[str] = NAVIGATION_NAMES) -> DataFrame:
+    """Successful pages with ``names``: the distinct file names each one lists.
+
+    Computed per page with array functions, so deduplication needs no
+    shuffle and works unchanged on a stream of pages.
+    """
+    ok = pages.filter(F.col("http_status") == 200)
+    links = F.transform(
+        anchors(F.col("html")),
+        lambda a: F.struct(anchor_href(a).alias("href"), anchor_text(a).alias("text")),
+    )
+    names = F.array_distinct(
+        F.transform(F.filter(links, _is_file_link(skip_names)), lambda l: link_name(l["href"]))
+    )
+    return ok.select(*[c for c in pages.columns if c != "html"], names.alias("names"))
+
+
 def listing_items(links: DataFrame, skip_names: Sequence[str] = NAVIGATION_NAMES) -> DataFrame:
     """``page_id, page_url, name``: distinct file names listed on each page.
 
@@ -65,15 +95,17 @@ def listing_items(links: DataFrame, skip_names: Sequence[str] = NAVIGATION_NAMES
     fragments and percent escapes stay in the name.
     """
     named = links.withColumn("name", link_name(F.col("href")))
-    keep = (
-        F.col("name").isNotNull()
-        & ~F.col("name").isin(list(skip_names))
-        & ~F.col("href").startswith("?")
-        & ~F.col("text").contains(PARENT_LINK_TEXT)
-    )
+    keep = _is_file_link(skip_names)(F.struct("href", "text"))
     return named.filter(keep).select("page_id", "page_url", "name").distinct()
 
 
+def page_items(pages: DataFrame, skip_names: Sequence[str] = NAVIGATION_NAMES) -> DataFrame:
+    """``page_id, page_url, name`` straight from pages, without a shuffle."""
+    return page_names(pages, skip_names).select(
+        "page_id", "page_url", F.explode("names").alias("name")
+    )
+
+
 def current_listings(pages: DataFrame) -> DataFrame:
     """The latest fetch of every directory: ``page_url, page_id, http_status``.
 
@@ -93,7 +125,7 @@ def build_manifest(pages: DataFrame) -> DataFrame:
     """
     current = current_listings(pages).filter(F.col("http_status") == 200).select("page_id")
     current_pages = pages.join(current, on="page_id", how="left_semi")
-    items = listing_items(extract_links(current_pages))
+    items = page_items(current_pages)
     directory = F.regexp_extract(F.col("page_url"), "([^/]+)/*$", 1)
     return items.select(
         "page_url",
@@ -272,7 +304,7 @@ def listing_snapshot_diff(pages: DataFrame) -> DataFrame:
         F.date_trunc(SEQUENCE_BUCKET, F.col("fetched_at")),
         out="prev_page_id",
     )
-    names = listing_items(extract_links(ok)).select("page_id", "name")
+    names = page_items(ok).select("page_id", "name")
     current = fetches.join(names, on="page_id", how="inner")
     previous_names = names.select(F.col("page_id").alias("prev_page_id"), "name")
     added = current.join(previous_names, on=["prev_page_id", "name"], how="left_anti").select(
