@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.functions.text import parse_int, trim_spaces
+from serieslake.operators import hierarchy, sketches
 from serieslake.operators.regression import linear_fit
 from serieslake.plans import analytics, clean, population, quality_reports, raw, revisions, sql_reports, sync
 from serieslake.sources.tables import read_source, scratch_path, store_table
@@ -407,3 +409,65 @@ def payload_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return sync.payload_change_log(
         read_source(spark, source_dir, "population_fetches"), initial["md5"] if initial else None
     )
+
+
+# ---------------------------------------------------------------- approximate reports
+
+def approx_distinct_series_per_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of distinct series with clean data per sector."""
+    observed = clean_observation_rows(spark, source_dir).select("series_id")
+    series = clean_series_rows(spark, source_dir).select("series_id", "sector_code")
+    with_data = series.join(observed, on="series_id", how="left_semi")
+    return sketches.approx_distinct(with_data, ["sector_code"], "series_id", "approx_series")
+
+
+def approx_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each series' clean values."""
+    values = clean_observation_rows(spark, source_dir).filter(~F.isnan("value"))
+    return sketches.approx_quantiles(values, ["series_id"], "value", [0.5, 0.9], ["p50", "p90"])
+
+
+# Share of all clean rows from which a series is reported as a heavy hitter.
+HEAVY_HITTER_SHARE = 0.01
+
+
+def heavy_hitter_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series holding at least 1% of all clean observation rows."""
+    return sketches.heavy_hitters(clean_observation_rows(spark, source_dir), "series_id", HEAVY_HITTER_SHARE)
+
+
+# ---------------------------------------------------------------- sector hierarchy
+
+def sector_hierarchy_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector rows with trimmed code, label and integer level and order."""
+    raw_rows = read_source(spark, source_dir, "sector_codes")
+    cols = raw_rows.columns
+    return raw_rows.select(
+        trim_spaces(F.col(cols[0])).alias("sector_code"),
+        trim_spaces(F.col(cols[1])).alias("sector_name"),
+        parse_int(F.col("display_level")).alias("display_level"),
+        parse_int(F.col("sort_sequence")).alias("sort_sequence"),
+    )
+
+
+def sector_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parent link, root-to-sector code path and depth of every sector row."""
+    rows = sector_hierarchy_rows(spark, source_dir)
+    links = hierarchy.parent_links(rows, "sort_sequence", "display_level")
+    depth = rows.select(F.count_distinct("display_level")).first()[0]
+    paths = hierarchy.root_paths(links, "sort_sequence", "sector_code", max(depth, 1))
+    parents = rows.select(F.col("sort_sequence").alias("parent_order"), F.col("sector_code").alias("parent_code"))
+    return paths.join(parents, on="parent_order", how="left").select(
+        "sort_sequence", "sector_code", "sector_name", "parent_code", "path", "depth"
+    )
+
+
+def sector_rollup_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly totals per sector and year, each including all sectors below it."""
+    pairs = hierarchy.descendants_or_self(sector_hierarchy_paths(spark, source_dir))
+    totals = sector_year_totals(spark, source_dir).withColumnRenamed("sector_code", "code")
+    return (
+        pairs.join(totals, on="code", how="inner")
+        .groupBy(F.col("ancestor_code").alias("sector_code"), "year")
+        .agg(F.sum("total_value").alias("rollup_total"), F.count_distinct("code").alias("n_codes"))
+    )
