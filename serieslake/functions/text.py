@@ -12,12 +12,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer written with digits and an optional sign.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-# An integer written with digits only.
-_UNSIGNED_INT = r"^[0-9]+$"
-# A plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Characters allowed in a number's text.  A value passes when it is made of
+# these only and Spark's strict cast accepts it, which rules out exponents,
+# suffixes, hexadecimal and 'Infinity' without a regular expression per row.
+_DIGITS = "0123456789"
+_SIGNED_INT_CHARS = _DIGITS + "+-"
+_DECIMAL_CHARS = _DIGITS + "+-."
 
 # Characters that are replaced by '_' in column names: space, comma, semicolon,
 # braces, parentheses, newline, tab and '='.
@@ -56,8 +56,8 @@ def parse_int(c: str | Column, signed: bool = True) -> Column:
     of range are null too.
     """
     t = trim_spaces(col(c))
-    pattern = _SIGNED_INT if signed else _UNSIGNED_INT
-    return F.when(t.rlike(pattern), t.try_cast("int"))
+    allowed = _SIGNED_INT_CHARS if signed else _DIGITS
+    return F.when((t != "") & (F.translate(t, allowed, "") == ""), t.try_cast("int"))
 
 
 def parse_decimal(c: str | Column) -> Column:
@@ -67,7 +67,8 @@ def parse_decimal(c: str | Column) -> Column:
     text give null.
     """
     t = trim_spaces(col(c))
-    return F.when(t.rlike(_DECIMAL) | (t == "NaN"), t.try_cast("double"))
+    plain = (t != "") & (F.translate(t, _DECIMAL_CHARS, "") == "")
+    return F.when(plain | (t == "NaN"), t.try_cast("double"))
 
 
 def compose_title(sep: str, *cols: str | Column) -> Column:

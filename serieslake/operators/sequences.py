@@ -80,19 +80,49 @@ def version_changes(
 
     ``versions`` holds one row per version of a key.  Adjacent versions whose
     values differ count as a change (NaN equals NaN, null equals null).
+
+    Changes inside a ``(key, bucket)`` come from a lag window over that
+    bucket; each bucket is then reduced to one summary row (first and last
+    value, count, inner changes), and a window over the summaries of a key
+    adds the changes across bucket boundaries.  The window and the summary
+    aggregate share one partitioning, so the large input is shuffled once.
+
     Output columns: keys, ``{first_prefix}_{o}`` and ``{last_prefix}_{o}`` for
     the first ordering column ``o``, ``{first_prefix}_{value}``,
     ``{last_prefix}_{value}``, ``n_versions``, ``n_changes``.
     """
-    prev = with_previous(versions, keys, order, value, bucket, out="_prev")
-    changed = F.col("_prev").isNotNull() & ~F.col(value).eqNullSafe(F.col("_prev"))
+    keys = list(keys)
+    b = "_bucket"
     o = order[0]
     order_struct = F.struct(*[F.col(c) for c in order])
-    return prev.groupBy(*keys).agg(
-        F.min_by(F.col(o), order_struct).alias(f"{first_prefix}_{o}"),
-        F.min_by(F.col(value), order_struct).alias(f"{first_prefix}_{value}"),
-        F.max_by(F.col(o), order_struct).alias(f"{last_prefix}_{o}"),
-        F.max_by(F.col(value), order_struct).alias(f"{last_prefix}_{value}"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.count_if(changed).alias("n_changes"),
+    tagged = versions.withColumn(b, bucket)
+    w_in = Window.partitionBy(*keys, b).orderBy(*order)
+    prev = F.lag(F.col(value)).over(w_in)
+    first_in = F.row_number().over(w_in) == 1
+    flagged = tagged.withColumn(
+        "_changed", ~first_in & ~F.col(value).eqNullSafe(prev)
+    )
+    buckets = flagged.groupBy(*keys, b).agg(
+        F.min_by(F.col(o), order_struct).alias("_first_o"),
+        F.min_by(F.col(value), order_struct).alias("_first_v"),
+        F.max_by(F.col(o), order_struct).alias("_last_o"),
+        F.max_by(F.col(value), order_struct).alias("_last_v"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("_changed").alias("_inner"),
+    )
+    w_b = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+    prev_last = F.lag(F.struct(F.col("_last_v").alias("v"))).over(w_b)
+    boundary = prev_last.isNotNull() & ~F.col("_first_v").eqNullSafe(prev_last["v"])
+    bucket_order = F.col(b)
+    return (
+        buckets.withColumn("_boundary", boundary)
+        .groupBy(*keys)
+        .agg(
+            F.min_by("_first_o", bucket_order).alias(f"{first_prefix}_{o}"),
+            F.min_by("_first_v", bucket_order).alias(f"{first_prefix}_{value}"),
+            F.max_by("_last_o", bucket_order).alias(f"{last_prefix}_{o}"),
+            F.max_by("_last_v", bucket_order).alias(f"{last_prefix}_{value}"),
+            F.sum("_n").alias("n_versions"),
+            (F.sum("_inner") + F.count_if("_boundary")).alias("n_changes"),
+        )
     )
