@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from serieslake.functions.text import parse_int, trim_spaces
 from serieslake.operators import hierarchy, sketches
 from serieslake.operators.regression import linear_fit
-from serieslake.plans import analytics, clean, population, quality_reports, raw, revisions, sql_reports, sync
+from serieslake.plans import (
+    analytics,
+    clean,
+    feed_interface,
+    file_schemas,
+    population,
+    quality_reports,
+    raw,
+    revisions,
+    sql_reports,
+    sync,
+)
 from serieslake.sources.tables import read_source, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
@@ -49,6 +60,7 @@ COMMENTS = {
     "series_with_annual_sql": "Headline series first quarters beside population, computed in SQL.",
     "quarantine_observations": "Raw observation rows that break a hard rule, with the rules broken.",
     "current_observations": "Latest landed value per series, year and period.",
+    "raw_file_quarantine": "Landed files whose header matches no expected schema version.",
 }
 
 
@@ -471,3 +483,20 @@ def sector_rollup_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(F.col("ancestor_code").alias("sector_code"), "year")
         .agg(F.sum("total_value").alias("rollup_total"), F.count_distinct("code").alias("n_codes"))
     )
+
+
+# ---------------------------------------------------------------- interface and schema checks
+
+def payload_contract_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed request and response checked against the feed's interface."""
+    return feed_interface.validate_against_interface(read_source(spark, source_dir, "population_fetches"))
+
+
+def raw_schema_drift_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header drift of every landed tabular file; drifting files are stored in quarantine."""
+    drift = file_schemas.header_drift(read_source(spark, source_dir, "landed_files"))
+    work = scratch_path(spark, "header-drift")
+    drift.write.parquet(work)
+    drift = spark.read.parquet(work)
+    store_table(file_schemas.quarantine_drifted(drift), "raw_file_quarantine", COMMENTS["raw_file_quarantine"])
+    return drift
