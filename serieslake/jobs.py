@@ -29,7 +29,9 @@ from serieslake.plans import (
     sql_reports,
     sync,
 )
-from serieslake.sources.tables import read_source, scratch_path, store_table
+from serieslake.sources.files import write_files
+from serieslake.sources.json_document import POPULATION_RECORD, records_from_document
+from serieslake.sources.tables import read_source, read_table, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
 POPULATION_YEARS = (2013, 2018)
@@ -61,6 +63,7 @@ COMMENTS = {
     "quarantine_observations": "Raw observation rows that break a hard rule, with the rules broken.",
     "current_observations": "Latest landed value per series, year and period.",
     "raw_file_quarantine": "Landed files whose header matches no expected schema version.",
+    "series_lookup": "Clean series metadata, stored for lookups by name.",
 }
 
 
@@ -500,3 +503,80 @@ def raw_schema_drift_quarantine(spark: SparkSession, source_dir: str) -> DataFra
     drift = spark.read.parquet(work)
     store_table(file_schemas.quarantine_drifted(drift), "raw_file_quarantine", COMMENTS["raw_file_quarantine"])
     return drift
+
+
+# ---------------------------------------------------------------- building blocks on the source tables
+
+def scan_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observation files landed as TSV and read back with stripped, sanitised names."""
+    path = scratch_path(spark, "landing-observations")
+    raw.land_observations(source_observations(spark, source_dir), path)
+    return raw.read_observation_files(spark, path)
+
+
+def scan_json_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every successful feed body landed as a JSON document file and read back.
+
+    One file per response; each is parsed whole (multi-line) and its ``data``
+    array flattened, with the file it came from.
+    """
+    fetches = read_source(spark, source_dir, "population_fetches").filter(
+        (F.col("http_status") == 200) & F.col("body").isNotNull()
+    )
+    root = scratch_path(spark, "landing-documents")
+    docs = fetches.select(
+        F.format_string("population/%d.json", "fetch_id").alias("target_path"),
+        F.encode("body", "UTF-8").alias("content"),
+    )
+    failed = write_files(docs, root).filter(~F.col("written")).count()
+    if failed:
+        raise OSError(f"{failed} documents could not be landed")
+    return records_from_document(spark, f"{root}/population", POPULATION_RECORD)
+
+
+def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean series metadata stored as a table and read back by its name."""
+    store_table(clean_series_rows(spark, source_dir), "series_lookup", COMMENTS["series_lookup"])
+    return read_table(spark, "series_lookup")
+
+
+def filter_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean population records of 2013 to 2018, both ends included."""
+    return clean_population_rows(spark, source_dir).filter(F.col("year").between(*POPULATION_YEARS))
+
+
+def filter_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean observation rows of the four quarters (exact, case-sensitive codes)."""
+    return clean_observation_rows(spark, source_dir).filter(F.col("period").isin(clean.QUARTERS))
+
+
+def filter_equals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean first-quarter rows of the headline series."""
+    obs = clean_observation_rows(spark, source_dir)
+    return obs.filter((F.col("series_id") == HEADLINE_SERIES) & (F.col("period") == FIRST_QUARTER))
+
+
+def rank_in_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every year of every series ranked by quarterly total (NaN first, earlier year on ties)."""
+    from serieslake.operators.ranking import rank_in_group as ranked
+
+    totals = annual_total_rows(spark, source_dir).select("series_id", "year", "total_value")
+    return ranked(totals, ["series_id"], "total_value", "year").select("series_id", "rank", "year", "total_value")
+
+
+def population_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean population of all clean records (one row)."""
+    return clean_population_rows(spark, source_dir).agg(F.avg("population").alias("mean_population"))
+
+
+def population_stddev(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sample standard deviation of population over all clean records (one row)."""
+    return clean_population_rows(spark, source_dir).agg(F.stddev_samp("population").alias("stddev_population"))
+
+
+def typed_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw observation row with its trimmed text and parsed year and value.
+
+    Rows are not filtered: malformed cells are null here.
+    """
+    return clean.parse_observations(source_observations(spark, source_dir), keep=["source_file", "landed_at"])
