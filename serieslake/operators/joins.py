@@ -52,9 +52,28 @@ def join_annual(observations: DataFrame, annual: DataFrame, value_col: str = "po
     """Adds the annual figure of the same ``year`` to sub-annual rows.
 
     Years without a figure stay null (no carrying forward); several figures
-    for one year give several rows.
+    for one year give several rows.  The annual side has one row per year
+    and nation, so it is broadcast after a size check: a shuffle on ``year``
+    would send each year's facts to one task.
     """
-    return observations.join(annual.select("year", value_col), on="year", how="left")
+    return observations.join(broadcast_if_small(annual.select("year", value_col)), on="year", how="left")
+
+
+# Row bound under which a side keyed by a low-cardinality column (such as a
+# year) is broadcast.  Above it the join shuffles and relies on adaptive
+# execution to split skewed partitions.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is checked by counting (one small job over the small side), so
+    the hint is never given to data that grows without bound; beyond the
+    bound the caller's join falls back to a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

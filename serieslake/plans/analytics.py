@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.operators.aggregates import filter_range, grouped_sum, mean_and_stddev
-from serieslake.operators.joins import attach_labels, join_annual, resolve_labels
+from serieslake.operators.joins import attach_labels, broadcast_if_small, join_annual, resolve_labels
 from serieslake.operators.ranking import best_per_group, top_per_group
 from serieslake.plans.clean import QUARTERS
 
@@ -125,7 +125,7 @@ def series_with_annual(
 def series_per_capita(totals: DataFrame, population: DataFrame) -> DataFrame:
     """Quarterly totals per million people of the same year (population above 0)."""
     pop = population.filter(F.col("population") > 0).select("year", "nation_id", "population")
-    return totals.join(pop, on="year", how="inner").select(
+    return totals.join(broadcast_if_small(pop), on="year", how="inner").select(
         "series_id",
         "year",
         "nation_id",
