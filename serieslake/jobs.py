@@ -490,7 +490,7 @@ def sector_rollup_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- interface and schema checks
 
-def payload_contract_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_interface_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every feed request and response checked against the feed's interface."""
     return feed_interface.validate_against_interface(read_source(spark, source_dir, "population_fetches"))
 
