@@ -580,3 +580,13 @@ def typed_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are not filtered: malformed cells are null here.
     """
     return clean.parse_observations(source_observations(spark, source_dir), keep=["source_file", "landed_at"])
+
+
+# Relative difference up to which an annual figure agrees with its quarters.
+ANNUAL_TOLERANCE = 0.005
+
+
+def annual_quarter_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual figures (Q05) against the mean of their quarters, on current values."""
+    current = revisions.current_observations(landed_clean_rows(spark, source_dir))
+    return analytics.annual_quarter_consistency(current, ANNUAL_TOLERANCE)

@@ -181,3 +181,41 @@ def partial_years(observations: DataFrame, periods: Sequence[str] = QUARTERS) ->
         F.size("_have").cast("int").alias("present"),
         F.filter(wanted, lambda p: ~F.array_contains(F.col("_have"), p)).alias("missing"),
     ).filter(F.col("present") < len(periods))
+
+
+# Period code of the published annual figure.
+ANNUAL_PERIOD = "Q05"
+
+
+def annual_quarter_consistency(
+    current: DataFrame,
+    tolerance: float,
+    periods: Sequence[str] = QUARTERS,
+    annual_period: str = ANNUAL_PERIOD,
+) -> DataFrame:
+    """The published annual figure against the mean of its four quarters.
+
+    ``current`` holds one current value per series, year and period.  One
+    row per series-year that has the annual figure and all four quarters:
+    ``annual_value, quarter_mean, difference`` (annual minus mean),
+    ``relative_difference`` (against the mean; null when the mean is 0) and
+    ``consistent`` (the relative difference is within ``tolerance``).
+    """
+    rows = current.filter(F.col("period").isin(list(periods) + [annual_period]))
+    per_year = rows.groupBy("series_id", "year").agg(
+        F.avg(F.when(F.col("period").isin(list(periods)), F.col("value"))).alias("quarter_mean"),
+        F.count_distinct(F.when(F.col("period").isin(list(periods)), F.col("period"))).alias("_n_quarters"),
+        F.max(F.when(F.col("period") == annual_period, F.col("value"))).alias("annual_value"),
+    )
+    complete = per_year.filter((F.col("_n_quarters") == len(periods)) & F.col("annual_value").isNotNull())
+    diff = F.col("annual_value") - F.col("quarter_mean")
+    rel = F.when(F.col("quarter_mean") != 0, diff / F.abs(F.col("quarter_mean")))
+    return complete.select(
+        "series_id",
+        "year",
+        "annual_value",
+        "quarter_mean",
+        diff.alias("difference"),
+        rel.alias("relative_difference"),
+        F.coalesce(F.abs(rel) <= tolerance, F.lit(False)).alias("consistent"),
+    )
