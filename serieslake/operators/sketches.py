@@ -49,11 +49,6 @@ def approx_quantiles(
 def heavy_hitters(df: DataFrame, key: str, min_share: float, count_alias: str = "est_rows") -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_alias))
-    # The total is one row; it is joined on a constant key.
-    total = counts.agg(F.sum(count_alias).alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(total, on="_one")
-        .filter(F.col(count_alias) >= F.col("_n") * F.lit(min_share))
-        .select(key, count_alias)
-    )
+    # The total is a single number: computed first, then used as a literal.
+    total = counts.agg(F.sum(count_alias)).first()[0] or 0
+    return counts.filter(F.col(count_alias) >= F.lit(total * min_share))

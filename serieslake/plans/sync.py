@@ -238,26 +238,24 @@ def landed_document_md5(spark: SparkSession, root: str, document: str = POPULATI
     return files.filter(F.col("path") == document).select(F.md5("content").alias("landed_md5"))
 
 
-def payload_plan(fetches: DataFrame, landed_md5: DataFrame, document: str = POPULATION_DOCUMENT) -> DataFrame:
+def payload_plan(fetches: DataFrame, landed_md5: str | None, document: str = POPULATION_DOCUMENT) -> DataFrame:
     """The latest feed response, planned by digest against the landed document.
 
-    ``target_path, status, body``: FAILED without a successful body, SKIPPED
-    when the body's MD5 equals the landed document's, else DOWNLOADED.
+    ``landed_md5`` is the digest of the landed document (None when absent).
+    Returns ``target_path, status, body``: FAILED without a successful body,
+    SKIPPED when the body's MD5 equals the landed document's, else
+    DOWNLOADED.
     """
     latest = fetches.agg(
         F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "fetch_id")).alias("_f")
     ).filter(F.col("_f").isNotNull())
     ok = F.coalesce(F.col("_f.http_status") == 200, F.lit(False)) & F.col("_f.body").isNotNull()
-    # Both sides have at most one row (one latest fetch, one document path).
-    with_landed = latest.withColumn("_one", F.lit(1)).join(
-        landed_md5.withColumn("_one", F.lit(1)), on="_one", how="left"
-    )
     status = (
         F.when(~ok, FAILED)
-        .when(F.md5(F.col("_f.body")) == F.col("landed_md5"), SKIPPED)
+        .when(F.md5(F.col("_f.body")) == F.lit(landed_md5).cast("string"), SKIPPED)
         .otherwise(DOWNLOADED)
     )
-    return with_landed.select(F.lit(document).alias("target_path"), status.alias("status"), F.col("_f.body").alias("body"))
+    return latest.select(F.lit(document).alias("target_path"), status.alias("status"), F.col("_f.body").alias("body"))
 
 
 def apply_payload(plan: DataFrame, root: str) -> DataFrame:
@@ -375,7 +373,8 @@ def ingest(
     manifest = build_manifest(pages)
     landed = list_landed_files(spark, root)
     file_plan = plan_by_size(manifest, remote, landed)
-    doc_plan = payload_plan(fetches, landed_document_md5(spark, root))
+    landed = landed_document_md5(spark, root).first()
+    doc_plan = payload_plan(fetches, landed["landed_md5"] if landed else None)
     file_plan.write.mode("overwrite").parquet(f"{work_dir}/file_plan")
     doc_plan.write.mode("overwrite").parquet(f"{work_dir}/document_plan")
     file_plan = spark.read.parquet(f"{work_dir}/file_plan")

@@ -143,24 +143,16 @@ def ingestion_audit(
 
     The audit table is only ever appended to; earlier rows are never changed.
     """
-    summary = run_ingest(spark, source_dir, landing_root)
-    counts = row_counts(jobs.source_observations(spark, source_dir))
+    summary = run_ingest(spark, source_dir, landing_root).first()
+    counts = row_counts(jobs.source_observations(spark, source_dir)).first()
     run = scratch_path(spark, "audit-row")
-    row = (
-        summary.withColumn("_one", F.lit(1))
-        .join(counts.withColumn("_one", F.lit(1)), on="_one")
-        .select(
-            F.current_timestamp().alias("run_at"),
-            "skipped",
-            "downloaded",
-            "failed",
-            "raw_rows",
-            "clean_rows",
-            "dropped_rows",
-            "quarantined_rows",
-        )
-    )
     # Fix the row (and its run time) once, then append exactly that row.
+    row = spark.createDataFrame(
+        [(summary["skipped"], summary["downloaded"], summary["failed"], counts["raw_rows"],
+          counts["clean_rows"], counts["dropped_rows"], counts["quarantined_rows"])],
+        "skipped bigint, downloaded bigint, failed bigint, raw_rows bigint, clean_rows bigint, "
+        "dropped_rows bigint, quarantined_rows bigint",
+    ).select(F.current_timestamp().alias("run_at"), "*")
     row.write.parquet(run)
     row = spark.read.parquet(run)
     append_table(row, AUDIT_TABLE, database)
