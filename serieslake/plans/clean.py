@@ -44,6 +44,18 @@ def parse_observations(raw: DataFrame, keep: list[str] | None = None) -> DataFra
     return raw.select(*observation_exprs(), *(keep or []))
 
 
+def evaluate_once(df: DataFrame, columns: list) -> DataFrame:
+    """Projects ``columns`` so that later filters cannot be pushed beneath them.
+
+    Catalyst moves a filter below the projection it reads from by
+    substituting the projected expressions, so a filter on parsed columns
+    would parse every row twice (once to filter, once to project).  Emitting
+    the row through a one-element generator keeps the filter above it and
+    each row is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def observation_rules() -> list[Rule]:
     """Rules over parsed observations; the first three are hard."""
     period = F.col("period")
@@ -63,7 +75,34 @@ def clean_observations(raw: DataFrame, keep: list[str] | None = None) -> DataFra
     Repeated rows are all kept; ``keep`` carries extra raw columns (such as
     the landing) through unchanged.
     """
-    return require_not_null(parse_observations(raw, keep), ["series_id", "year", "value"])
+    keep = keep or []
+    # Year and value are parsed once, behind a generator; the id rule needs no
+    # parsing (an empty field is null), so it is checked on the raw column and
+    # pushed into the scan.  Columns a query does not use are still pruned.
+    others = [c for c in raw.columns if c not in ("year", "value")]
+    typed = raw.select(
+        *others,
+        F.inline(
+            F.array(
+                F.struct(
+                    parse_int(F.col("year")).alias("_year"),
+                    parse_decimal(F.col("value")).alias("_value"),
+                )
+            )
+        ),
+    )
+    kept = typed.filter(
+        F.col("series_id").isNotNull() & (F.col("series_id") != "")
+        & F.col("_year").isNotNull() & F.col("_value").isNotNull()
+    )
+    return kept.select(
+        clean_text("series_id").alias("series_id"),
+        F.col("_year").alias("year"),
+        clean_text("period").alias("period"),
+        F.col("_value").alias("value"),
+        clean_text("footnote_codes").alias("footnote_codes"),
+        *keep,
+    )
 
 
 def clean_series(raw: DataFrame) -> DataFrame:

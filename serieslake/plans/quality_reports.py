@@ -14,6 +14,7 @@ from serieslake.functions.text import parse_int, trim_spaces
 from serieslake.operators.quality import failing_any, failure_reasons, rule_counts
 from serieslake.plans.clean import (
     OBSERVATION_COLUMNS,
+    evaluate_once,
     observation_exprs,
     observation_rules,
     parse_observations,
@@ -24,9 +25,9 @@ RAW_OBSERVATION_COLUMNS = OBSERVATION_COLUMNS + ["source_file", "landed_at"]
 
 def _parsed_with_raw(raw: DataFrame) -> DataFrame:
     """Parsed observation columns next to the raw cells (prefixed ``raw_``)."""
-    return raw.select(
-        *[F.col(c).alias(f"raw_{c}") for c in RAW_OBSERVATION_COLUMNS],
-        *observation_exprs(),
+    return evaluate_once(
+        raw,
+        [*[F.col(c).alias(f"raw_{c}") for c in RAW_OBSERVATION_COLUMNS], *observation_exprs()],
     )
 
 
