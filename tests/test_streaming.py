@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from serieslake.streaming.observations import RAW_OBSERVATION_SCHEMA, start_annual_totals, start_incremental_load
 from serieslake.streaming.sinks import latest_per_key, read_batch_log, run_available
