@@ -183,3 +183,18 @@ def test_parsing_rules(spark):
 def test_trim_keeps_tabs_and_no_break_spaces(spark):
     df = spark.createDataFrame([("\tA  ",)], "s string")
     assert df.select(clean.clean_text("s").alias("s")).first()["s"] == "\tA "
+
+
+def test_tsv_round_trip_keeps_cells(spark, work_dir):
+    # Made-up cells with padding, quotes, tabs and backslashes.
+    rows = [
+        ("  padded  ", 'say "hi"', "a\tb"),
+        ('"quoted"', "back\\slash", "   "),
+        ("", None, "x"),
+    ]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    tsv.write_tsv(df, f"{work_dir}/t", header={"a": "a   ", "b": " b", "c": "c"})
+    back = tsv.read_tsv(spark, f"{work_dir}/t")
+    assert back.columns == ["a", "b", "c"]
+    want = {tuple(None if v == "" else v for v in r) for r in rows}
+    assert {tuple(r) for r in back.collect()} == want
