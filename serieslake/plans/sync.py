@@ -33,8 +33,8 @@ NAVIGATION_NAMES = ("pub", "time.series", "pr", ".", "..")
 PARENT_LINK_TEXT = "[To Parent Directory]"
 # Where the population document is landed, relative to the landing root.
 POPULATION_DOCUMENT = "population/population_data.json"
-# Bucket of the fetch sequences: fetches of one day.
-SEQUENCE_BUCKET = "day"
+# Bucket of the fetch sequences: fetches of one hour.
+SEQUENCE_BUCKET = "hour"
 
 
 # ---------------------------------------------------------------- listings
@@ -289,32 +289,26 @@ def landed_only_files(landed: DataFrame, manifest: DataFrame, document: str = PO
 def listing_snapshot_diff(pages: DataFrame) -> DataFrame:
     """Names added and removed between consecutive successful fetches of a directory.
 
-    The previous fetch of each directory is found with the bucketed lag of
-    ``operators.sequences``, so a directory fetched very often is not sorted
-    by a single task.
+    Each fetch is reduced to its array of distinct names; the previous
+    fetch's array comes from the bucketed lag of ``operators.sequences`` (so
+    a directory fetched very often is not sorted by a single task), and the
+    changes are the two set differences of the arrays.
     """
-    ok = pages.filter(F.col("http_status") == 200)
-    fetches = with_previous(
-        ok.select("page_url", "page_id", "fetched_at"),
+    fetches = page_names(pages).select("page_url", "page_id", "fetched_at", "names")
+    with_prev = with_previous(
+        fetches,
         ["page_url"],
         ["fetched_at", "page_id"],
-        "page_id",
+        "names",
         F.date_trunc(SEQUENCE_BUCKET, F.col("fetched_at")),
-        out="prev_page_id",
-    )
-    names = page_items(ok).select("page_id", "name")
-    current = fetches.join(names, on="page_id", how="inner")
-    previous_names = names.select(F.col("page_id").alias("prev_page_id"), "name")
-    added = current.join(previous_names, on=["prev_page_id", "name"], how="left_anti").select(
-        "page_url", "page_id", "fetched_at", "name", F.lit("added").alias("change")
+        out="prev_names",
     )
-    removed = (
-        fetches.filter(F.col("prev_page_id").isNotNull())
-        .join(previous_names, on="prev_page_id", how="inner")
-        .join(names, on=["page_id", "name"], how="left_anti")
-        .select("page_url", "page_id", "fetched_at", "name", F.lit("removed").alias("change"))
+    previous = F.coalesce(F.col("prev_names"), F.array().cast("array<string>"))
+    changes = F.concat(
+        F.transform(F.array_except("names", previous), lambda n: F.struct(n.alias("name"), F.lit("added").alias("change"))),
+        F.transform(F.array_except(previous, "names"), lambda n: F.struct(n.alias("name"), F.lit("removed").alias("change"))),
     )
-    return added.unionByName(removed)
+    return with_prev.select("page_url", "page_id", "fetched_at", F.inline(changes))
 
 
 def payload_change_log(fetches: DataFrame, initial_md5: str | None) -> DataFrame:
