@@ -590,3 +590,9 @@ def annual_quarter_consistency(spark: SparkSession, source_dir: str) -> DataFram
     """Annual figures (Q05) against the mean of their quarters, on current values."""
     current = revisions.current_observations(landed_clean_rows(spark, source_dir))
     return analytics.annual_quarter_consistency(current, ANNUAL_TOLERANCE)
+
+
+def series_growth_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of every quarterly value, on current values."""
+    current = revisions.current_observations(landed_clean_rows(spark, source_dir))
+    return analytics.year_over_year_growth(current)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.operators.aggregates import filter_range, grouped_sum, mean_and_stddev
@@ -219,3 +219,23 @@ def annual_quarter_consistency(
         rel.alias("relative_difference"),
         F.coalesce(F.abs(rel) <= tolerance, F.lit(False)).alias("consistent"),
     )
+
+
+def year_over_year_growth(current: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
+    """Change of each quarterly value against the same quarter a year earlier.
+
+    ``current`` holds one current value per series, year and period.  One row
+    per series, year and quarter: ``value``, ``previous_value`` (the same
+    quarter of the year before, null when that year is missing) and
+    ``growth`` (``value / previous_value - 1``; null without a previous value
+    or when it is 0).  A window per series and quarter holds one row per
+    year, so no group grows with the number of landings.
+    """
+    rows = current.filter(F.col("period").isin(list(periods))).select("series_id", "year", "period", "value")
+    w = Window.partitionBy("series_id", "period").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_value = F.lag("value").over(w)
+    previous = F.when(prev_year == F.col("year") - 1, prev_value)
+    with_prev = rows.withColumn("previous_value", previous)
+    growth = F.when(F.col("previous_value") != 0, F.col("value") / F.col("previous_value") - 1)
+    return with_prev.select("series_id", "year", "period", "value", "previous_value", growth.alias("growth"))
