@@ -31,7 +31,7 @@ from serieslake.plans import (
 )
 from serieslake.sources.files import write_files
 from serieslake.sources.json_document import POPULATION_RECORD, records_from_document
-from serieslake.sources.tables import read_source, read_table, scratch_path, store_table
+from serieslake.sources.tables import ensure_database, read_source, read_table, scratch_path, store_table
 
 # Inclusive year range of the population statistics.
 POPULATION_YEARS = (2013, 2018)
@@ -357,11 +357,24 @@ def landed_clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_current_observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the landed rows into the stored current-values table and returns it."""
-    rows = landed_clean_rows(spark, source_dir)
-    empty = rows.select(*revisions.CURRENT_COLUMNS).limit(0)
-    merged = revisions.merge_current(empty, rows)
-    return store_table(merged, "current_observations", COMMENTS["current_observations"])
+    """Merges the landed rows into a fresh current-values table and returns it.
+
+    The table is partitioned by key bucket, so later merges rewrite only the
+    buckets they touch; it is registered as ``serieslake.current_observations``.
+    """
+    ensure_database(spark)
+    path = scratch_path(spark, "current-observations")
+    merged = revisions.merge_into_table(
+        landed_clean_rows(spark, source_dir), path, scratch_path(spark, "current-staging")
+    )
+    name = "serieslake.current_observations"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"COMMENT ON TABLE {name} IS '{COMMENTS['current_observations']}'")
+    return merged.select(*revisions.CURRENT_COLUMNS)
 
 
 def observation_revisions(spark: SparkSession, source_dir: str) -> DataFrame:

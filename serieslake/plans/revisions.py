@@ -74,3 +74,57 @@ def observation_revisions(rows: DataFrame) -> DataFrame:
         "n_versions",
         "n_changes",
     )
+
+
+# Number of key buckets the current-values table is partitioned into.
+CURRENT_BUCKETS = 64
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(
+        "key_bucket", F.pmod(F.xxhash64("series_id", "year", "period"), F.lit(buckets)).cast("int")
+    )
+
+
+def merge_into_table(
+    batch: DataFrame,
+    path: str,
+    staging_path: str,
+    buckets: int = CURRENT_BUCKETS,
+) -> DataFrame:
+    """Merges landed rows into the current-values table stored at ``path``.
+
+    The table is partitioned by a hash bucket of the key.  Only the buckets
+    the batch touches are read, merged with the batch (latest landing wins)
+    and written back with a dynamic partition overwrite, through
+    ``staging_path`` because files cannot be overwritten while they are read;
+    other buckets are not rewritten.  Merging the same batch again leaves the
+    table unchanged.  Returns the table as read from ``path``.
+    """
+    spark = batch.sparkSession
+    keyed = _with_bucket(batch.select(*CURRENT_COLUMNS), buckets)
+    try:
+        stored = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        stored = None
+    if stored is None:
+        first = _with_bucket(current_observations(keyed.drop("key_bucket")), buckets)
+        first.select(*CURRENT_COLUMNS, "key_bucket").write.partitionBy("key_bucket").parquet(path)
+        return spark.read.parquet(path)
+    touched = keyed.select("key_bucket").distinct()
+    existing = stored.join(F.broadcast(touched), on="key_bucket", how="left_semi")
+    merged = current_observations(existing.drop("key_bucket").unionByName(keyed.drop("key_bucket")))
+    _with_bucket(merged, buckets).select(*CURRENT_COLUMNS, "key_bucket").write.mode("overwrite").partitionBy(
+        "key_bucket"
+    ).parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .select(*CURRENT_COLUMNS, "key_bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("key_bucket")
+        .parquet(path)
+    )
+    return spark.read.parquet(path)

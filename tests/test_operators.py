@@ -76,3 +76,23 @@ def test_merge_is_order_free_and_idempotent(spark):
         again = revisions.merge_current(current, batch)
         assert sorted(again.collect()) == sorted(current.collect())
     assert sorted(current.collect()) == sorted(once.select(*revisions.CURRENT_COLUMNS).collect())
+
+
+def test_merge_into_table_batch_by_batch(spark, work_dir):
+    stamps = ["2020-01-01", "2020-02-01", "2020-03-01"]
+    rows = [
+        (f"s{i % 4}", 2000 + (i % 3), "Q0" + str(1 + i % 2), float(i % 5), [None, "R"][i % 2], stamps[i % 3])
+        for i in range(40)
+    ]
+    df = spark.createDataFrame(rows, "series_id string, year int, period string, value double, footnote_codes string, landed_at string")
+    df = df.withColumn("landed_at", F.to_timestamp("landed_at"))
+    table = f"{work_dir}/current"
+    for i, stamp in enumerate(stamps):
+        batch = df.filter(F.col("landed_at") == F.to_timestamp(F.lit(stamp)))
+        revisions.merge_into_table(batch, table, f"{work_dir}/staging{i}", buckets=4)
+    merged = spark.read.parquet(table).select(*revisions.CURRENT_COLUMNS)
+    once = revisions.current_observations(df).select(*revisions.CURRENT_COLUMNS)
+    assert sorted(merged.collect()) == sorted(once.collect())
+    last = df.filter(F.col("landed_at") == F.to_timestamp(F.lit(stamps[-1])))
+    again = revisions.merge_into_table(last, table, f"{work_dir}/staging-again", buckets=4)
+    assert sorted(again.select(*revisions.CURRENT_COLUMNS).collect()) == sorted(once.collect())
