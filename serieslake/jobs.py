@@ -373,6 +373,7 @@ def upsert_current_observations(spark: SparkSession, source_dir: str) -> DataFra
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.sql(f"COMMENT ON TABLE {name} IS '{COMMENTS['current_observations']}'")
     return merged.select(*revisions.CURRENT_COLUMNS)
 
