@@ -182,3 +182,31 @@ def start_annual_totals(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.foreachBatch(batch_log_writer(log_path)).start()
+
+
+def start_current_values(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Starts merging landed rows into the current-values table at ``table_path``.
+
+    Each micro-batch is merged with ``plans.revisions.merge_into_table``,
+    which rewrites only the key buckets the batch touches.  A batch replayed
+    after a failure merges to the same table, so the result is exactly-once.
+    """
+    from serieslake.plans.revisions import merge_into_table
+
+    rows = read_landed_observations(spark, source, max_files_per_trigger)
+    cleaned = clean_observations(rows, keep=["landed_at"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_table(batch, table_path, f"{checkpoint}/staging/batch_id={batch_id}")
+
+    writer = cleaned.writeStream.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.foreachBatch(merge).start()

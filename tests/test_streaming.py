@@ -49,3 +49,21 @@ def test_streaming_totals_replace_revised_values(spark, work_dir):
     got = {(r["series_id"], r["year"]): r for r in latest_per_key(read_batch_log(spark, log), ["series_id", "year"]).collect()}
     assert got[("S", 2020)]["total_value"] == 7.0 and got[("S", 2020)]["n_quarters"] == 2
     assert math.isnan(got[("T", 2019)]["total_value"])
+
+
+def test_streaming_merge_into_current_values(spark, work_dir):
+    from serieslake.plans import revisions
+    from serieslake.streaming.observations import start_current_values
+
+    src, table, chk = f"{work_dir}/src", f"{work_dir}/current", f"{work_dir}/chk"
+    first = [("S", "2020", "Q01", "1.0", None, "f", landing(0)), ("S", "2020", "Q02", "2.0", "P", "f", landing(0))]
+    second = [("S", "2020", "Q01", "5.0", "R", "f", landing(2)), ("S", "2020", "Q02", "9.0", None, "f", landing(-5)),
+              ("T", "2019", None, "3.0", None, "f", landing(1))]
+    deliver(spark, src, first)
+    run_available(start_current_values(spark, src, table, chk))
+    deliver(spark, src, second)
+    run_available(start_current_values(spark, src, table, chk))
+    got = {(r["series_id"], r["year"], r["period"]): (r["value"], r["footnote_codes"])
+           for r in spark.read.parquet(table).collect()}
+    assert got == {("S", 2020, "Q01"): (5.0, "R"), ("S", 2020, "Q02"): (2.0, "P"), ("T", 2019, None): (3.0, None)}
+    assert set(revisions.CURRENT_COLUMNS) <= set(spark.read.parquet(table).columns)
