@@ -55,16 +55,15 @@ def observation_revisions(rows: DataFrame) -> DataFrame:
     """Keys whose value changed across landings: first, last and change counts.
 
     A version is a distinct landing of a key, valued at the greatest value
-    among its rows at that landing.
+    among its rows at that landing.  A key has about one row per landing, so
+    rows are shuffled once, by key and day: the version aggregate, the
+    window inside each day and the day summaries all reuse that
+    partitioning, and only the small day summaries move again.
     """
-    versions = rows.groupBy(*KEY, "landed_at").agg(F.max("value").alias("value"))
-    changes = version_changes(
-        versions,
-        KEY,
-        ["landed_at"],
-        "value",
-        F.date_trunc(REVISION_BUCKET, F.col("landed_at")),
-    )
+    bucket = F.date_trunc(REVISION_BUCKET, F.col("landed_at"))
+    by_day = rows.withColumn("_day", bucket).repartition(*KEY, "_day")
+    versions = by_day.groupBy(*KEY, "_day", "landed_at").agg(F.max("value").alias("value"))
+    changes = version_changes(versions, KEY, ["landed_at"], "value", F.col("_day"))
     return changes.filter(F.col("n_changes") > 0).select(
         *KEY,
         "first_landed_at",
