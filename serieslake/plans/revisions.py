@@ -109,15 +109,12 @@ def merge_into_table(
             raise
         stored = None
     if stored is None:
-        first = _with_bucket(current_observations(keyed.drop("key_bucket")), buckets)
-        first.select(*CURRENT_COLUMNS, "key_bucket").write.partitionBy("key_bucket").parquet(path)
+        _current_by_bucket(keyed, buckets).write.partitionBy("key_bucket").parquet(path)
         return spark.read.parquet(path)
     touched = keyed.select("key_bucket").distinct()
     existing = stored.join(F.broadcast(touched), on="key_bucket", how="left_semi")
-    merged = current_observations(existing.drop("key_bucket").unionByName(keyed.drop("key_bucket")))
-    _with_bucket(merged, buckets).select(*CURRENT_COLUMNS, "key_bucket").write.mode("overwrite").partitionBy(
-        "key_bucket"
-    ).parquet(staging_path)
+    both = existing.select(*CURRENT_COLUMNS, "key_bucket").unionByName(keyed)
+    _current_by_bucket(both, buckets).write.mode("overwrite").partitionBy("key_bucket").parquet(staging_path)
     (
         spark.read.parquet(staging_path)
         .select(*CURRENT_COLUMNS, "key_bucket")
@@ -127,3 +124,19 @@ def merge_into_table(
         .parquet(path)
     )
     return spark.read.parquet(path)
+
+
+def _current_by_bucket(keyed: DataFrame, buckets: int) -> DataFrame:
+    """Latest row per key, computed inside key buckets (one shuffle, by bucket).
+
+    A key has only a few rows (one per landing), so rows are shuffled by
+    bucket directly; each task then holds whole buckets and writes about one
+    file per bucket.
+    """
+    winner = F.max(F.struct("landed_at", "value", "footnote_codes")).alias("_w")
+    return (
+        keyed.repartition(buckets, "key_bucket")
+        .groupBy("key_bucket", *KEY)
+        .agg(winner)
+        .select(*KEY, "_w.value", "_w.footnote_codes", "_w.landed_at", "key_bucket")
+    )
