@@ -606,3 +606,12 @@ def series_growth_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of every quarterly value, on current values."""
     current = revisions.current_observations(landed_clean_rows(spark, source_dir))
     return analytics.year_over_year_growth(current)
+
+
+def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listed file, the source's last change against the landed copy's time."""
+    return sync.landing_freshness(
+        build_manifest(spark, source_dir),
+        read_source(spark, source_dir, "remote_files"),
+        read_source(spark, source_dir, "landed_files"),
+    )

@@ -386,3 +386,33 @@ def ingest(
     )
     results.write.mode("overwrite").parquet(f"{work_dir}/results")
     return sync_summary(spark.read.parquet(f"{work_dir}/results"))
+
+
+def landing_freshness(manifest: DataFrame, remote: DataFrame, landed: DataFrame) -> DataFrame:
+    """How current each listed file's landed copy is.
+
+    ``target_path, remote_modified, landed_modified, lag_seconds, stale``
+    per manifest row: the source's last-modified time, the landed copy's
+    time, how many seconds the source is ahead (null when either is
+    unknown), and ``stale`` when the source changed after the copy landed or
+    no copy exists although the source is readable.
+    """
+    r = remote.select(
+        F.col("file_url").alias("source_url"),
+        F.col("last_modified").alias("remote_modified"),
+        F.col("http_status").alias("_remote_status"),
+    )
+    l = landed.select(F.col("path").alias("target_path"), F.col("modified_at").alias("landed_modified"))
+    joined = manifest.join(r, on="source_url", how="left").join(l, on="target_path", how="left")
+    lag = F.unix_micros("remote_modified") - F.unix_micros("landed_modified")
+    stale = F.when(
+        _readable(F.col("_remote_status")),
+        F.col("landed_modified").isNull() | F.coalesce(F.col("remote_modified") > F.col("landed_modified"), F.lit(False)),
+    ).otherwise(F.lit(False))
+    return joined.select(
+        "target_path",
+        "remote_modified",
+        "landed_modified",
+        (lag / F.lit(1_000_000)).alias("lag_seconds"),
+        stale.alias("stale"),
+    )
