@@ -58,13 +58,16 @@ def read_tsv(
     path: str | Sequence[str],
     options: Mapping[str, str] | None = None,
     with_file_path: bool = False,
+    recursive: bool = True,
 ) -> DataFrame:
     """Reads tab-delimited files with a header; all columns are strings.
 
     ``path`` may be a file, a folder (read recursively) or a list of them.
-    With ``with_file_path`` the column ``_file_path`` names each row's file.
+    With ``recursive=False`` a folder's ``name=value`` subfolders become
+    partition columns instead.  With ``with_file_path`` the column
+    ``_file_path`` names each row's file.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("recursiveFileLookup", "true")
+    reader = spark.read.options(**READ_OPTIONS).option("recursiveFileLookup", str(recursive).lower())
     if options:
         reader = reader.options(**options)
     df = reader.csv(path if isinstance(path, str) else list(path))
@@ -127,12 +130,16 @@ def read_landings(
     source_file: str = "source_file",
     landed_at: str = "landed_at",
 ) -> DataFrame:
-    """Reads files written by ``write_landings``; adds the landing columns back."""
-    df = read_tsv(spark, path, with_file_path=True)
-    key = F.regexp_extract(F.col("_file_path"), LANDING_COLUMN + r"=([0-9A-F]*)_(-?[0-9]+)/", 1)
-    micros = F.regexp_extract(F.col("_file_path"), LANDING_COLUMN + r"=([0-9A-F]*)_(-?[0-9]+)/", 2)
+    """Reads files written by ``write_landings``; adds the landing columns back.
+
+    The landing folder is read as a partition column (one value per file,
+    always text because the key contains '_'), then decoded into
+    ``source_file`` and ``landed_at``.
+    """
+    df = read_tsv(spark, path, recursive=False)
+    key = F.col(LANDING_COLUMN).cast("string")
     return df.select(
-        *[c for c in df.columns if c != "_file_path"],
-        F.unhex(key).cast("string").alias(source_file),
-        F.timestamp_micros(micros.cast("bigint")).alias(landed_at),
+        *[c for c in df.columns if c != LANDING_COLUMN],
+        F.unhex(F.substring_index(key, "_", 1)).cast("string").alias(source_file),
+        F.timestamp_micros(F.substring_index(key, "_", -1).cast("bigint")).alias(landed_at),
     )
