@@ -67,3 +67,27 @@ def test_streaming_merge_into_current_values(spark, work_dir):
            for r in spark.read.parquet(table).collect()}
     assert got == {("S", 2020, "Q01"): (5.0, "R"), ("S", 2020, "Q02"): (2.0, "P"), ("T", 2019, None): (3.0, None)}
     assert set(revisions.CURRENT_COLUMNS) <= set(spark.read.parquet(table).columns)
+
+
+def test_first_seen_files_across_deliveries(spark, work_dir):
+    from serieslake.streaming.listings import FIRST_SEEN_KEYS, LISTING_SCHEMA, start_first_seen
+
+    # Made-up listing pages of one directory.
+    url = "https://example.org/pub/time.series/pr/"
+    page = '<a href="/pub/time.series/">[To Parent Directory]</a><a href="{0}">{0}</a><a href="{1}">{1}</a><a href="{1}">dup</a>'
+    src, log, chk = f"{work_dir}/src", f"{work_dir}/log", f"{work_dir}/chk"
+
+    def put(rows):
+        spark.createDataFrame(rows, LISTING_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    put([(1, url, landing(0), 200, page.format("a.txt", "b.txt")), (2, url, landing(1), 403, page.format("x", "y"))])
+    run_available(start_first_seen(spark, src, log, chk))
+    put([(3, url, landing(5), 200, page.format("b.txt", "c.txt"))])
+    run_available(start_first_seen(spark, src, log, chk))
+    got = {r["name"]: (r["first_seen_at"], r["last_seen_at"], r["n_listings"])
+           for r in latest_per_key(read_batch_log(spark, log), FIRST_SEEN_KEYS).collect()}
+    assert got == {
+        "a.txt": (landing(0), landing(0), 1),
+        "b.txt": (landing(0), landing(5), 2),
+        "c.txt": (landing(5), landing(5), 1),
+    }
