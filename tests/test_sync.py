@@ -106,3 +106,15 @@ def test_payload_change_log(spark):
     assert got == {1: "SKIPPED", 2: "FAILED", 3: "SKIPPED", 4: "DOWNLOADED", 5: "FAILED", 6: "SKIPPED", 7: "DOWNLOADED"}
     first = {r["fetch_id"]: r["status"] for r in sync.payload_change_log(fetches, None).collect()}
     assert first[1] == "DOWNLOADED"
+
+
+def test_apply_digest_plan_copies_same_size_edits(spark, work_dir):
+    manifest, remote, landed = frames(spark)
+    root = os.path.join(work_dir, "landing")
+    write_files(landed.select(F.col("path").alias("target_path"), "content"), root).collect()
+    plan = sync.plan_by_hash(manifest, remote, list_landed_files(spark, root, with_content=True))
+    plan.write.parquet(f"{work_dir}/plan")
+    results = {r["target_path"]: r["status"] for r in sync.apply_plan(spark.read.parquet(f"{work_dir}/plan"), remote, root).collect()}
+    assert results["pr/edited"] == "DOWNLOADED" and results["pr/gone"] == "FAILED"
+    assert open(os.path.join(root, "pr/edited"), "rb").read() == b"abd"
+    assert open(os.path.join(root, "pr/same"), "rb").read() == b"abc"
