@@ -118,3 +118,26 @@ def test_apply_digest_plan_copies_same_size_edits(spark, work_dir):
     assert results["pr/edited"] == "DOWNLOADED" and results["pr/gone"] == "FAILED"
     assert open(os.path.join(root, "pr/edited"), "rb").read() == b"abd"
     assert open(os.path.join(root, "pr/same"), "rb").read() == b"abc"
+
+
+def test_landing_freshness(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    manifest = spark.createDataFrame(
+        [(BASE, n, BASE + n, "pr/" + n) for n in ["fresh", "old", "missing", "broken"]],
+        "page_url string, name string, source_url string, target_path string",
+    )
+    remote = spark.createDataFrame(
+        [(BASE + "fresh", t0, 200), (BASE + "old", t0 + dt.timedelta(hours=2), 200),
+         (BASE + "missing", t0, 200), (BASE + "broken", None, 500)],
+        "file_url string, last_modified timestamp, http_status int",
+    )
+    landed = spark.createDataFrame(
+        [("pr/fresh", t0 + dt.timedelta(hours=1)), ("pr/old", t0), ("pr/broken", t0)],
+        "path string, modified_at timestamp",
+    )
+    out = {r["target_path"]: r for r in sync.landing_freshness(manifest, remote, landed).collect()}
+    assert [out[p]["stale"] for p in ["pr/fresh", "pr/old", "pr/missing", "pr/broken"]] == [False, True, True, False]
+    assert out["pr/old"]["lag_seconds"] == 7200.0 and out["pr/fresh"]["lag_seconds"] == -3600.0
+    assert out["pr/missing"]["lag_seconds"] is None
