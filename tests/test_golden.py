@@ -198,3 +198,26 @@ def test_tsv_round_trip_keeps_cells(spark, work_dir):
     assert back.columns == ["a", "b", "c"]
     want = {tuple(None if v == "" else v for v in r) for r in rows}
     assert {tuple(r) for r in back.collect()} == want
+
+
+def test_annual_consistency_and_growth(spark):
+    current = spark.createDataFrame(
+        [
+            ("S", 2020, "Q01", 1.0), ("S", 2020, "Q02", 2.0), ("S", 2020, "Q03", 3.0), ("S", 2020, "Q04", 4.0),
+            ("S", 2020, "Q05", 2.5),
+            ("S", 2021, "Q01", 2.0), ("S", 2021, "Q02", 2.0), ("S", 2021, "Q03", 3.0), ("S", 2021, "Q04", 4.0),
+            ("S", 2021, "Q05", 3.0),
+            ("S", 2023, "Q01", 4.0),
+            ("T", 2020, "Q01", 0.0), ("T", 2021, "Q01", 5.0),
+        ],
+        "series_id string, year int, period string, value double",
+    )
+    cons = {r["year"]: r for r in analytics.annual_quarter_consistency(current.filter("series_id = 'S'"), 0.005).collect()}
+    assert set(cons) == {2020, 2021}
+    assert cons[2020]["consistent"] and cons[2020]["difference"] == 0.0
+    assert not cons[2021]["consistent"] and cons[2021]["relative_difference"] == pytest.approx(0.5 / 2.75)
+    growth = {(r["series_id"], r["year"], r["period"]): r for r in analytics.year_over_year_growth(current).collect()}
+    assert growth[("S", 2021, "Q01")]["growth"] == pytest.approx(1.0)
+    assert growth[("S", 2023, "Q01")]["previous_value"] is None
+    assert growth[("T", 2021, "Q01")]["previous_value"] == 0.0 and growth[("T", 2021, "Q01")]["growth"] is None
+    assert ("S", 2020, "Q05") not in growth
