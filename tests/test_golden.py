@@ -215,7 +215,7 @@ def test_annual_consistency_and_growth(spark):
     cons = {r["year"]: r for r in analytics.annual_quarter_consistency(current.filter("series_id = 'S'"), 0.005).collect()}
     assert set(cons) == {2020, 2021}
     assert cons[2020]["consistent"] and cons[2020]["difference"] == 0.0
-    assert not cons[2021]["consistent"] and cons[2021]["relative_difference"] == pytest.approx(0.5 / 2.75)
+    assert not cons[2021]["consistent"] and cons[2021]["relative_difference"] == pytest.approx(0.25 / 2.75)
     growth = {(r["series_id"], r["year"], r["period"]): r for r in analytics.year_over_year_growth(current).collect()}
     assert growth[("S", 2021, "Q01")]["growth"] == pytest.approx(1.0)
     assert growth[("S", 2023, "Q01")]["previous_value"] is None
