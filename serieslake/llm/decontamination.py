@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from serieslake.llm.words import PUNCTUATION, hash_words, slices
+from serieslake.llm.words import ALPHANUMERIC, hash_words, slices
 
 #: Items are read in blocks of about this many words, so that an automaton stays small.
 BLOCK_WORDS = 50_000
@@ -128,12 +128,12 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
 def _scanner(sent, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [name for name, _ in sent.value]
-        of_items = hash_words(pa.array([text for _, text in sent.value], pa.string()), PUNCTUATION, lower=True)
+        of_items = hash_words(pa.array([text for _, text in sent.value], pa.string()), ALPHANUMERIC, lower=True)
         known, symbols = np.unique(of_items.hashes, return_inverse=True)
         cuts = of_items.bounds
         automaton = SuffixAutomaton([(n, symbols[a:b].tolist()) for n, a, b in zip(names, cuts, cuts[1:])], size)
         for batch in slices(batches):
-            words = hash_words(batch.column("text"), PUNCTUATION, lower=True)
+            words = hash_words(batch.column("text"), ALPHANUMERIC, lower=True)
             texts = len(words.bounds) - 1
             hits: list[set[int]] = [set() for _ in range(texts)]
             items: list[set[str]] = [set() for _ in range(texts)]
@@ -187,7 +187,7 @@ def _without(texts: pd.Series, hits: pd.Series) -> pd.Series:
         if text is None or hit is None or not len(hit):
             out.append(text)
             continue
-        words = hash_words(pa.array([text]), PUNCTUATION, lower=True)
+        words = hash_words(pa.array([text]), ALPHANUMERIC, lower=True)
         hit = np.sort(np.asarray(hit))
         ends = np.flatnonzero(np.r_[np.diff(hit) > 1, True])
         heads = np.r_[0, ends[:-1] + 1]

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import decontamination, exact_dedup, packing
-from serieslake.sources.tables import read_source
+from serieslake.llm import chat, decontamination, exact_dedup, packing, quality, url_filter, warc
+from serieslake.sources.tables import read_source, scratch_path
+
+#: Sections of sites that a crawl takes or leaves.
+SITE_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,3 +41,38 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.size("hit") > 0).alias("contaminated"),
     )
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host, path, fitting site rule and verdict."""
+    rules = spark.createDataFrame(SITE_RULES, "rule string, verdict string")
+    return url_filter.judge(read_source(spark, source_dir, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and lists the records read back from them."""
+    folder = scratch_path(spark, "warc")
+    warc.archive_pages(read_source(spark, source_dir, "pages"), f"{folder}/archives").write.parquet(f"{folder}/files")
+    records = warc.read_archives(spark, spark.read.parquet(f"{folder}/files"))
+    return records.select(
+        warc.page_id(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def rendered_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every logged conversation that isn't the beginning of a longer one, as marked-up text."""
+    return chat.render(read_source(spark, source_dir, "conversations"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score; a third of the documents is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_source(spark, source_dir, "documents")
+    model = quality.train(docs, read_source(spark, source_dir, "labels").where(~held_out))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -18,10 +18,11 @@ _BYTE = np.random.default_rng(20240229).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
-#: Bytes that separate words: the space and tab to carriage return.
-WHITESPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Every ASCII byte but digits and letters separates words.
-PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Kinds of bytes: those of kind 0 separate words, and a word has bytes of one kind.
+#: Words between white space: the space and tab to carriage return.
+SPACED = (~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])).astype(np.uint8)
+#: Words of letters and digits: every other ASCII byte separates.
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 
 #: Texts are hashed in pieces of about this many bytes, to stay in the CPU cache.
 PIECE = 1 << 18
@@ -64,18 +65,14 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = WHITESPACE, lower: bool = False) -> Words:
+def hash_words(texts: pa.Array, kinds: np.ndarray = SPACED, lower: bool = False) -> Words:
     """Hashes every word of every text; ``lower`` takes A-Z as a-z."""
     data, bounds = string_bytes(texts)
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~separators[data]
-    first = inside[:-1].copy()
-    first[1:] &= ~inside[:-2]
-    heads = bounds[:-1][bounds[:-1] < len(data)]
-    first[heads] = inside[heads]
-    last = inside[:-1] & ~inside[1:]
-    tails = bounds[1:][bounds[1:] > 0] - 1
-    last[tails] = inside[tails]
+    kind = np.append(kinds[data], np.uint8(0))
+    changed = np.append(True, kind[1:] != kind[:-1])
+    changed[bounds] = True
+    first = changed[:-1] & (kind[:-1] > 0)
+    last = changed[1:] & (kind[:-1] > 0)
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     values = _BYTE.copy()
     if lower:
