@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import chat, decontamination, exact_dedup, packing, quality, url_filter, warc
+from serieslake.llm import chat, decontamination, exact_dedup, near_dedup, packing, quality, url_filter, warc
 from serieslake.sources.tables import read_source, scratch_path
 
 #: Sections of sites that a crawl takes or leaves.
@@ -76,3 +76,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates."""
+    return near_dedup.near_duplicates(read_source(spark, source_dir, "documents"))
