@@ -95,9 +95,11 @@ def group_texts(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     several = tested.where("repeated")
-    groups = several.groupBy("text_sha256").agg(
+    # written first, so that the join below can split a text with very many copies
+    several.groupBy("text_sha256").agg(
         F.min(F.struct((-F.col("size")).alias("size"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
+    ).write.parquet(f"{path}-groups")
+    groups = spark.read.parquet(f"{path}-groups")
     return alone.unionAll(
         several.join(groups, "text_sha256").select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import chat, decontamination, exact_dedup, near_dedup, packing, quality, url_filter, warc
+from serieslake.llm import chat, decontamination, exact_dedup, near_dedup, packing, quality, repeated_passages, url_filter, warc
 from serieslake.sources.tables import read_source, scratch_path
 
 #: Sections of sites that a crawl takes or leaves.
@@ -81,3 +81,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near-duplicates."""
     return near_dedup.near_duplicates(read_source(spark, source_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    left = repeated_passages.remove_repeats(read_source(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

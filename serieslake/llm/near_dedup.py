@@ -138,8 +138,10 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     classes = signed.where("doc_id is not null and n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min(F.struct("doc_id", "bands")).alias("first")
     )
+    classes = _stored(classes, folder, "classes")
     banded = classes.select(F.col("first.doc_id").alias("id"), "n_shingles", F.explode("first.bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    # tables are written before a join on them, so that Spark can split a band or set with very many rows
+    shared = _stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"), folder, "shared")
     members = _stored(banded.join(shared, "band"), folder, "members")
     central = members.groupBy("id").agg(F.count("*").alias("degree"))
     members = _stored(members.join(central, "id"), folder, "ranked")
@@ -158,6 +160,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
         placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
         largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+        largest = _stored(largest, folder, f"largest-{name}")
         outside = placed.join(largest, "band").where(F.col("component") != F.col("largest"))
         others = placed.select("band", F.col("id").alias("pivot"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
         if name == "pivots":
@@ -168,6 +171,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
 
     groups = components(links, f"{folder}/all").select(F.col("id").alias("first_id"), "component")
     reached = classes.select("digest", "n_shingles", F.col("first.doc_id").alias("first_id")).join(groups, "first_id", "left")
+    reached = _stored(reached, folder, "reached")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return signed.join(reached, ["digest", "n_shingles"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

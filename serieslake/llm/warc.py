@@ -205,6 +205,9 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
         .agg(F.min(F.struct("page_id")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
+    # written first, so that the join below can split a payload with very many copies
+    copied.write.parquet(f"{folder}-copied")
+    copied = pages.sparkSession.read.parquet(f"{folder}-copied")
     revisits = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
     records = rows.join(copied, "sha1", "left").select(
         _record_id(F.col("page_id")).alias("record_id"),
