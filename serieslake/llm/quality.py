@@ -173,10 +173,10 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     score of a zero vector; without a model every score is 0.5.  Repeated rows
     are scored each; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model and tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value and Model(*shared.value)
         for batch in slices(batches):
             scores = np.full(batch.num_rows, 0.5)
             if model:

@@ -25,7 +25,7 @@ SPACED = (~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])).astype(np.uint8)
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 
 #: Texts are hashed in pieces of about this many bytes, to stay in the CPU cache.
-PIECE = 1 << 18
+PIECE = 1 << 15
 
 
 class Words(NamedTuple):
