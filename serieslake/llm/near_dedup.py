@@ -12,20 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.words import Words, hash_words, mix, slices, windows
 from serieslake.sources.tables import scratch_path
 
-#: 64 permutations give 128 signature rows in 32 bands; of pairs with a
-#: similarity of 0.8, one in 20 million shares no band.
-PERMUTATIONS = 64
-BAND_ROWS = 4
+#: 256 permutations give 512 signature rows in 64 bands; of pairs with a
+#: similarity of 0.8, eight in a million share no band.
+PERMUTATIONS = 256
+BAND_ROWS = 8
 _ODD = np.random.default_rng(8).integers(0, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: How many central documents of a band each unlinked one is compared with, before all others.
-PIVOTS = 8
+#: Documents of a cluster that one task compares with others of it.
+BLOCK = 256
 
 
 def shingle_sets(words: Words, size: int = 2) -> list[np.ndarray]:
@@ -91,6 +91,31 @@ def _similar(least: int):
     return run
 
 
+def _compare(least: int):
+    """Links between a block of documents and others of the same cluster."""
+
+    def run(members: pa.Table, others: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members["shingles"]]
+        sizes = np.array([len(own) for own in sets], np.int64)
+        ids, groups = members["id"].to_numpy(), members["component"].to_numpy()
+        values, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(values)
+        values, owner = values[order], owner[order]
+        left, right = [], []
+        for id_, group, shingles in zip(others["id"].to_pylist(), others["component"].to_pylist(), others["shingles"]):
+            own = np.frombuffer(shingles.as_buffer(), np.uint64)
+            first, last = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+            counts = last - first
+            at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            shared = np.bincount(owner[at], minlength=len(sets))
+            found = ids[(100 * shared >= least * (sizes + len(own) - shared)) & (groups != group)]
+            left += [id_] * len(found)
+            right += found.tolist()
+        return pa.table([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+    return run
+
+
 def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
     frame.write.parquet(f"{folder}/{name}")
     return frame.sparkSession.read.parquet(f"{folder}/{name}")
@@ -127,10 +152,10 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     and kept; rows that repeat a ``doc_id`` share its group; other columns are
     not read.
 
-    Equal sets count once.  In each band a document is compared with the most
-    central one, then, if that didn't link it to the band's largest group, with
-    a few more and at last with every document outside its own group, so that
-    no link between groups is lost and pairs within a group are not listed.
+    Equal sets count once.  A document is first compared with the most central
+    one that shares a band with it.  Clusters of documents that bands connect
+    are then compared in blocks, leaving out pairs within their largest group,
+    so that no link between groups is lost and candidate pairs are not listed.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "near-duplicates")
     texts = docs.select(docs["doc_id"].cast("bigint"), docs["text"])
@@ -148,26 +173,30 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     sets = texts.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = _stored(sets.mapInArrow(_sets, "doc_id bigint, shingles binary"), folder, "sets")
 
-    order = Window.partitionBy("band").orderBy(F.desc("degree"), "id")
-    pivots = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
-    pivots = _stored(pivots.select("band", F.col("id").alias("pivot"), F.col("n_shingles").alias("size"), F.col("degree").alias("weight"), "rank"), folder, "pivots")
-    fits = (100 * F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size")) & (F.col("id") != F.col("pivot"))
-
-    first = members.join(pivots.where("rank = 1"), "band").where(fits).groupBy("id").agg(F.max(F.struct("weight", "pivot"))["pivot"].alias("pivot"))
-    links = _links(first, sets, similarity, folder, "central")
-    for name in ("pivots", "rest"):
-        groups = components(links, f"{folder}/{name}")
-        placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-        largest = _stored(largest, folder, f"largest-{name}")
-        outside = placed.join(largest, "band").where(F.col("component") != F.col("largest"))
-        others = placed.select("band", F.col("id").alias("pivot"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
-        if name == "pivots":
-            others = others.join(pivots.select("band", "pivot"), ["band", "pivot"])
-        pairs = outside.join(others, "band").where(fits & (F.col("component") != F.col("other")))
-        pairs = pairs.select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot")).distinct()
-        links = links.unionAll(_links(pairs, sets, similarity, folder, name))
+    centers = members.groupBy("band").agg(
+        F.max(F.struct("degree", F.col("id").alias("center"))).alias("central"), F.min("id").alias("least")
+    )
+    centers = _stored(centers, folder, "centers")
+    near = members.join(centers, "band")
+    pairs = near.groupBy("id").agg(F.max("central")["center"].alias("center")).where("id != center")
+    links = _links(pairs, sets, similarity, folder)
+
+    groups = components(links, f"{folder}/groups")
+    clusters = components(near.select(F.col("id").alias("a"), F.col("least").alias("b")), f"{folder}/clusters")
+    placed = clusters.withColumnRenamed("component", "cluster").join(groups, "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    split = _stored(split.where("outside > 0"), folder, "split")
+    placed = placed.join(split, "cluster").join(sets.withColumnRenamed("doc_id", "id"), "id")
+    blocks, rounds = F.ceil(F.col("n") / BLOCK), F.ceil(F.col("outside") / BLOCK)
+    own, every = lambda count: F.pmod(F.xxhash64("id"), count), lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+    columns, keys = ["id", "component", "shingles", "cluster"], ["cluster", "block", "round"]
+    block = placed.select(*columns, own(blocks).alias("block"), every(rounds).alias("round")).groupBy(*keys)
+    outside = placed.where("component != largest").select(*columns, every(blocks).alias("block"), own(rounds).alias("round"))
+    outside = outside.toDF(*outside.columns)  # columns of its own, apart from those of ``block``
+    links = links.unionAll(_stored(block.cogroup(outside.groupBy(*keys)).applyInArrow(_compare(similarity), "a bigint, b bigint"), folder, "links-rest"))
 
     groups = components(links, f"{folder}/all").select(F.col("id").alias("first_id"), "component")
     reached = classes.select("digest", "n_shingles", F.col("first.doc_id").alias("first_id")).join(groups, "first_id", "left")
@@ -178,12 +207,12 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: int, folder: str, name: str) -> DataFrame:
-    """Those of the pairs ``id, pivot`` whose full sets are similar, as ``a, b``."""
+def _links(pairs: DataFrame, sets: DataFrame, similarity: int, folder: str) -> DataFrame:
+    """Those of the pairs ``id, center`` whose full sets are similar, as ``a, b``."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b")).join(left, "a").join(right, "b")
-    return _stored(both.select("a", "b", "left", "right").mapInArrow(_similar(similarity), "a bigint, b bigint"), folder, f"links-{name}")
+    both = pairs.select(F.col("id").alias("a"), F.col("center").alias("b")).join(left, "a").join(right, "b")
+    return _stored(both.select("a", "b", "left", "right").mapInArrow(_similar(similarity), "a bigint, b bigint"), folder, "links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
