@@ -8,11 +8,13 @@ sequences, so nothing is shuffled and no bin has to be looked for.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -23,32 +25,60 @@ PIECES = (
     "sequence_id bigint, offset bigint"
 )
 
-#: A task's word cache is emptied at this many entries.
-CACHED_WORDS = 500_000
+#: A task's caches are emptied at this many entries.
+CACHED_WORDS = 400_000
+#: New words that are encoded at a time.
+NEW_WORDS = 500
+#: How the vocabulary splits normalised text into words, which it then encodes one by one.
+WORD = regex.compile(
+    r"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+"
+)
 
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    The vocabulary drops white space and never joins characters across it, so
-    a text's ids are those of its space-separated chunks, and recurring chunks
-    are encoded once.
+    The vocabulary encodes each word by itself, so recurring words are encoded
+    once.  Texts with a special token's name are encoded as a whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {"": b""}
+
+    def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return self._ids(text)
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text)
+        chunks = text.replace("\n", " ").split(" ")
+        if len(self.chunks) > CACHED_WORDS:
+            self.chunks = {"": b""}
+        if new := set(chunks).difference(self.chunks):
+            words = {chunk: WORD.findall(chunk) for chunk in new}
+            self._learn(set().union(*words.values()))
+            self.chunks.update((chunk, b"".join(map(self.known.__getitem__, own))) for chunk, own in words.items())
+        return b"".join(map(self.chunks.__getitem__, chunks))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = list(set().union(*chunks) - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in chunks]
+            self.known = {}
+        new = list(words.difference(self.known))
+        for at in range(0, len(new), NEW_WORDS):
+            part = new[at : at + NEW_WORDS]
+            together = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids, of = np.array(together.ids, "<u4").tobytes(), np.array(together.word_ids, np.int64)
+            cuts = np.flatnonzero(np.diff(of, prepend=-1, append=-1)).tolist()
+            if len(cuts) == len(part) + 1:
+                self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(part, cuts, cuts[1:]))
+            else:  # lower case can split a word further
+                self.known.update((w, self._ids(w)) for w in part)
 
 
 def cut(tokens: int, capacity: int, slack: int) -> Iterator[tuple[int, int]]:
@@ -143,8 +173,8 @@ def pack(
             return out
 
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
-                packer.add(doc_id, ids + end)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                packer.add(doc_id, encode(text or "") + end)
             yield taken()
         packer.finish()
         yield taken()
