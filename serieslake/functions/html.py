@@ -6,7 +6,7 @@ without a parser, with Java regular expressions evaluated by Spark:
 * comments, scripts and styles are removed first (an unclosed one runs to the
   end of the page), so anchors inside them are ignored;
 * an anchor is an ``<a>`` start tag in any letter case whose tag is complete;
-  its text runs to the next ``</a>`` or to the end of a truncated page;
+  its text runs to the next ``</a>`` or ``<a>`` tag or to the end of a truncated page;
 * ``href`` may be double-quoted, single-quoted or bare; it is '' when absent;
 * character references (``&amp;``, ``&#39;``, ``&#x41;``) are decoded by the
   JVM's HTML 4 unescaper, and nested tags are removed from the text.
@@ -21,18 +21,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT_STYLE = r"(?is)<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\z)"
-_START_TAG = r"<a(?:[\s/](?:[^>\"']|\"[^\"]*\"|'[^']*')*)?>"
-_ANCHOR = r"(?is)" + _START_TAG + r".*?(?:</a\s*>|\z)"
+# Possessive runs never go back, so that a tag of any length is read without recursion.
+_INSIDE_TAG = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+_SCRIPT_STYLE = r"(?is)<(script|style)\b" + _INSIDE_TAG + r">.*?(?:</\1\s*>|\z)"
+_START_TAG = r"<a(?:[\s/]" + _INSIDE_TAG + r")?>"
+_ANCHOR = r"(?is)" + _START_TAG + r"[^<]*+(?:(?!</a\s*>|" + _START_TAG + r")<[^<]*+)*+(?:</a\s*>)?"
 _PARTS = r"(?is)^(" + _START_TAG + r")(.*?)(?:</a\s*>)?$"
-_HREF = r"(?is)\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+_ATTRIBUTE = r"=?+[^\s=>/]++(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++))?+"
+_HREF = r"(?is)^<a(?:[\s/]*+(?!href\s*+=)" + _ATTRIBUTE + r")*+[\s/]*+href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 _TAG = r"<[^>]*>"
 
 
 def unescape_html(c: Column) -> Column:
     """Decodes HTML character references on the JVM."""
     return F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), c
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), F.replace(c, F.lit("&apos;"), F.lit("&#39;"))
     )
 
 

@@ -448,7 +448,7 @@ def payload_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_series_per_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated number of distinct series with clean data per sector."""
-    observed = clean_observation_rows(spark, source_dir).select("series_id")
+    observed = clean_observation_rows(spark, source_dir).select("series_id").distinct()
     series = clean_series_rows(spark, source_dir).select("series_id", "sector_code")
     with_data = series.join(observed, on="series_id", how="left_semi")
     return sketches.approx_distinct(with_data, ["sector_code"], "series_id", "approx_series")

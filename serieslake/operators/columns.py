@@ -2,48 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from collections.abc import Callable
 
-from serieslake.functions.text import clean_text, trim_spaces
+from pyspark.sql import Column, DataFrame
 
 
-def trim_string_columns(df: DataFrame, blank_is_null: bool = False) -> DataFrame:
-    """Trims every string column, chosen by type, in one projection.
+def map_columns(df: DataFrame, kind: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Applies ``change`` to every column of type ``kind``; all keep their name and place."""
+    changed = {name: change(df[f"`{name}`"]) for name, own in df.dtypes if own == kind}
+    return df.withColumns(changed)
 
-    String columns keep their order and come first; other columns follow
-    unchanged.  With ``blank_is_null`` an empty field becomes null first.
-    """
-    fn = clean_text if blank_is_null else trim_spaces
-    strings = [
-        fn(F.col(f"`{f.name}`")).alias(f.name)
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.StringType)
-    ]
-    others = [
-        F.col(f"`{f.name}`")
-        for f in df.schema.fields
-        if not isinstance(f.dataType, T.StringType)
-    ]
-    return df.select(*strings, *others)
 
-
-def positional_lookup(df: DataFrame, code_alias: str, label_alias: str) -> DataFrame:
-    """A code-to-label table from a lookup's first two columns, by position.
-
-    Lookup files name their label column differently from one series family
-    to another, so the names are ignored.  Both columns are trimmed; no row is
-    filtered or deduplicated.
-    """
-    code_col, label_col = df.columns[0], df.columns[1]
-    return df.select(
-        trim_spaces(F.col(f"`{code_col}`")).alias(code_alias),
-        trim_spaces(F.col(f"`{label_col}`")).alias(label_alias),
-    )
-
-
-def flatten_struct(df: DataFrame, struct_col: str) -> DataFrame:
-    """Replaces a struct column by its fields, one level deep."""
-    others = [F.col(f"`{c}`") for c in df.columns if c != struct_col]
-    return df.select(*others, f"`{struct_col}`.*")
+def by_position(df: DataFrame, *names: str) -> DataFrame:
+    """The first columns of ``df``, whatever they are called, under the given names."""
+    return df.select(df.columns[: len(names)]).toDF(*names)

@@ -76,12 +76,3 @@ def failure_reasons(rules: Sequence[Rule], sep: str = ",") -> Column:
     parts = [F.when(F.coalesce(r.fails, F.lit(False)), F.lit(r.name)) for r in rules if r.hard]
     joined = F.concat_ws(sep, *parts)
     return F.when(joined != "", joined)
-
-
-def split_quarantine(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Splits rows into (kept, quarantined); quarantined rows carry ``reasons``."""
-    reasons = failure_reasons(rules)
-    tagged = df.withColumn("reasons", reasons)
-    kept = tagged.filter(F.col("reasons").isNull()).drop("reasons")
-    quarantined = tagged.filter(F.col("reasons").isNotNull())
-    return kept, quarantined

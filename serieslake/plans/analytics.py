@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.operators.aggregates import filter_range, grouped_sum, mean_and_stddev
-from serieslake.operators.joins import attach_labels, broadcast_if_small, join_annual, resolve_labels
+from serieslake.functions.text import compose_title
+from serieslake.operators.joins import attach_labels, broadcast_if_small, join_annual, with_label
 from serieslake.operators.ranking import best_per_group, top_per_group
 from serieslake.plans.clean import QUARTERS
 
@@ -66,7 +67,9 @@ def population_stats_by_nation(population: DataFrame, lo: int, hi: int) -> DataF
 
 def series_labels(series: DataFrame, sector: DataFrame, measure: DataFrame) -> DataFrame:
     """``series_id, measure, industry, series_title`` for every clean series row."""
-    return resolve_labels(series, sector, measure)
+    labelled = with_label(with_label(series, sector, "industry"), measure, "measure")
+    title = compose_title(" - ", "industry", "measure")
+    return labelled.select("series_id", "measure", "industry", title.alias("series_title"))
 
 
 def best_years(totals: DataFrame) -> DataFrame:
@@ -217,7 +220,7 @@ def annual_quarter_consistency(
         "quarter_mean",
         diff.alias("difference"),
         rel.alias("relative_difference"),
-        F.coalesce(F.abs(rel) <= tolerance, F.lit(False)).alias("consistent"),
+        ((diff == 0) | F.coalesce(F.abs(rel) <= tolerance, F.lit(False))).alias("consistent"),
     )
 
 
@@ -227,7 +230,7 @@ def year_over_year_growth(current: DataFrame, periods: Sequence[str] = QUARTERS)
     ``current`` holds one current value per series, year and period.  One row
     per series, year and quarter: ``value``, ``previous_value`` (the same
     quarter of the year before, null when that year is missing) and
-    ``growth`` (``value / previous_value - 1``; null without a previous value
+    ``growth`` (the difference by the previous value's size; null without a previous value
     or when it is 0).  A window per series and quarter holds one row per
     year, so no group grows with the number of landings.
     """
@@ -237,5 +240,5 @@ def year_over_year_growth(current: DataFrame, periods: Sequence[str] = QUARTERS)
     prev_value = F.lag("value").over(w)
     previous = F.when(prev_year == F.col("year") - 1, prev_value)
     with_prev = rows.withColumn("previous_value", previous)
-    growth = F.when(F.col("previous_value") != 0, F.col("value") / F.col("previous_value") - 1)
+    growth = F.when(F.col("previous_value") != 0, (F.col("value") - F.col("previous_value")) / F.abs("previous_value"))
     return with_prev.select("series_id", "year", "period", "value", "previous_value", growth.alias("growth"))

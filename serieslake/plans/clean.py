@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.text import clean_text, parse_decimal, parse_int, trim_spaces
-from serieslake.operators.columns import positional_lookup, trim_string_columns
+from serieslake.operators.columns import by_position, map_columns
 from serieslake.operators.quality import Rule, require_not_null
 
 OBSERVATION_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes"]
@@ -110,17 +110,17 @@ def clean_series(raw: DataFrame) -> DataFrame:
 
     Repeated rows and ids stay, and codes keep their text ('1' is not '01').
     """
-    return require_not_null(trim_string_columns(raw, blank_is_null=True), ["series_id"])
+    return require_not_null(map_columns(raw, "string", clean_text), ["series_id"])
 
 
 def clean_sector(raw: DataFrame) -> DataFrame:
     """``sector_code, sector_name`` from the lookup's first two columns."""
-    return positional_lookup(raw, "sector_code", "sector_name")
+    return map_columns(by_position(raw, "sector_code", "sector_name"), "string", trim_spaces)
 
 
 def clean_measure(raw: DataFrame) -> DataFrame:
     """``measure_code, measure_text`` from the lookup's first two columns."""
-    return positional_lookup(raw, "measure_code", "measure_text")
+    return map_columns(by_position(raw, "measure_code", "measure_text"), "string", trim_spaces)
 
 
 def clean_population(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

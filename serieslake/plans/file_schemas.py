@@ -50,8 +50,10 @@ def file_kind(path: Column) -> Column:
 
 def header_names(content: Column) -> Column:
     """The header line's column names, stripped and sanitised."""
-    text = F.decode(content, "UTF-8")
-    first = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    # single bytes as characters, so that no byte of the file can fail to decode
+    line = F.regexp_replace(F.substring_index(F.decode(content, "ISO-8859-1"), "\n", 1), "\r$", "")
+    text = F.encode(line, "ISO-8859-1").cast("string")
+    first = F.when(F.is_valid_utf8(text), text).otherwise(line)
     return F.transform(
         F.split(first, "\t"),
         lambda n: F.regexp_replace(F.regexp_replace(n, r"^\s+|\s+$", ""), INVALID_NAME_CHARS.pattern, "_"),

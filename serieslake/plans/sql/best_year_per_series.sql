@@ -1,31 +1,17 @@
--- Best year per series by the sum of its quarterly values, with readable labels.
--- The winner is the largest (total, -year) pair: NaN totals rank highest and
--- ties go to the earlier year.  As an aggregate it is computed partially in
--- every task before the shuffle.
-WITH quarterly_totals AS (
-  SELECT series_id, year, sum(value) AS total_value
-  FROM clean_observations
-  WHERE array_contains(:periods, period)
-  GROUP BY series_id, year
-),
-best_year AS (
-  SELECT series_id, -best.neg_year AS year, best.total_value AS total_value
-  FROM (
-    SELECT series_id, max(named_struct('total_value', total_value, 'neg_year', -year)) AS best
-    FROM quarterly_totals
-    GROUP BY series_id
-  )
-),
-series_with_labels AS (
-  SELECT
-    s.series_id,
-    m.measure_text AS measure,
-    c.sector_name AS industry,
-    concat_ws(' - ', c.sector_name, m.measure_text) AS series_title
-  FROM clean_series s
-  LEFT JOIN clean_sector c ON s.sector_code = c.sector_code
-  LEFT JOIN clean_measure m ON s.measure_code = m.measure_code
-)
-SELECT b.series_id, b.year, b.total_value, l.measure, l.industry, l.series_title
-FROM best_year b
-LEFT JOIN series_with_labels l ON b.series_id = l.series_id
+-- Best year of every series by the sum of its quarterly values, with labels.
+-- NaN is the highest total, and of equal totals the earliest year wins.
+FROM clean_observations
+|> WHERE array_contains(:periods, period)
+|> AGGREGATE sum(value) AS total_value GROUP BY series_id, year
+|> AGGREGATE max_by(struct(year, total_value), struct(total_value, -year)) AS top GROUP BY series_id
+|> AS winner
+|> LEFT JOIN clean_series AS about ON about.series_id = winner.series_id
+|> LEFT JOIN clean_measure USING (measure_code)
+|> LEFT JOIN clean_sector USING (sector_code)
+|> SELECT
+     winner.series_id,
+     top.year,
+     top.total_value,
+     measure_text AS measure,
+     sector_name AS industry,
+     if(about.series_id IS NULL, NULL, concat_ws(' - ', sector_name, measure_text)) AS series_title

@@ -1,7 +1,5 @@
--- One series' values for one period beside the population of the same year.
-SELECT d.year, d.series_id, d.period, d.value, d.footnote_codes, p.population
-FROM (
-  SELECT * FROM clean_observations
-  WHERE series_id = :series_id AND period = :period
-) d
-LEFT JOIN (SELECT year, population FROM clean_population) p ON d.year = p.year
+-- The values of a series in one period of every year, with that year's population.
+FROM clean_observations
+|> WHERE series_id = :series_id AND period = :period
+|> LEFT JOIN clean_population USING (year)
+|> SELECT year, series_id, period, value, footnote_codes, population

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.html import anchor_href, anchor_text, anchors
 from serieslake.operators.sequences import with_previous
-from serieslake.sources.files import list_landed_files, write_files
+from serieslake.sources.files import list_landed_files, read_landed_file, write_files
 
 SKIPPED, DOWNLOADED, FAILED = "SKIPPED", "DOWNLOADED", "FAILED"
 # Link names that are navigation, not files: the parents of the series
@@ -208,7 +208,7 @@ def apply_plan(plan: DataFrame, remote: DataFrame, root: str) -> DataFrame:
     once (``store_results``) so the copies run once.
     """
     contents = remote.select(F.col("file_url").alias("source_url"), "content")
-    to_copy = plan.filter(F.col("status") == DOWNLOADED).join(contents, on="source_url", how="left")
+    to_copy = plan.filter(F.col("status") == DOWNLOADED).join(contents, on="source_url", how="inner")
     written = write_files(to_copy, root)
     copied = written.select(
         "target_path",
@@ -234,8 +234,7 @@ def sync_summary(results: DataFrame) -> DataFrame:
 
 def landed_document_md5(spark: SparkSession, root: str, document: str = POPULATION_DOCUMENT) -> DataFrame:
     """``landed_md5`` of the landed document (no row when it is absent)."""
-    files = list_landed_files(spark, root, with_content=True)
-    return files.filter(F.col("path") == document).select(F.md5("content").alias("landed_md5"))
+    return read_landed_file(spark, root, document).select(F.md5("content").alias("landed_md5"))
 
 
 def payload_plan(fetches: DataFrame, landed_md5: str | None, document: str = POPULATION_DOCUMENT) -> DataFrame:

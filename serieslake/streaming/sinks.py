@@ -40,39 +40,3 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def snapshot_batch_log(spark: SparkSession, log_path: str, keys: Sequence[str], snapshot_root: str) -> int | None:
-    """Writes the current table (latest row per key) as a snapshot; returns its batch.
-
-    The snapshot goes to ``snapshot_root/upto=N`` where N is the last batch
-    it covers.  Nothing is deleted: readers simply start from the newest
-    snapshot and add the batches after it (``read_current``).
-    """
-    current = read_current(spark, log_path, keys, snapshot_root)
-    if current is None:
-        return None
-    upto = read_batch_log(spark, log_path).agg(F.max("batch_id")).first()[0]
-    current.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
-        f"{snapshot_root}/upto={upto}"
-    )
-    return upto
-
-
-def read_current(spark: SparkSession, log_path: str, keys: Sequence[str], snapshot_root: str | None = None):
-    """The latest row per key, from the newest snapshot plus the batches after it."""
-    log = read_batch_log(spark, log_path)
-    base = None
-    if snapshot_root is not None:
-        try:
-            snaps = spark.read.parquet(snapshot_root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            snaps = None
-        if snaps is not None:
-            upto = snaps.agg(F.max("upto")).first()[0]
-            base = snaps.filter(F.col("upto") == upto).drop("upto")
-            log = log.filter(F.col("batch_id") > upto)
-    rows = log if base is None else base.unionByName(log.select(*base.columns))
-    return latest_per_key(rows, keys)

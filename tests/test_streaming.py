@@ -91,18 +91,3 @@ def test_first_seen_files_across_deliveries(spark, work_dir):
         "b.txt": (landing(0), landing(5), 2),
         "c.txt": (landing(5), landing(5), 1),
     }
-
-
-def test_snapshot_of_batch_log(spark, work_dir):
-    from serieslake.streaming.sinks import read_current, snapshot_batch_log
-
-    src, log, chk, snaps = f"{work_dir}/src", f"{work_dir}/log", f"{work_dir}/chk", f"{work_dir}/snaps"
-    deliver(spark, src, [("S", "2020", "Q01", "1.0", None, "f", landing(0))])
-    run_available(start_annual_totals(spark, src, log, chk))
-    assert snapshot_batch_log(spark, log, ["series_id", "year"], snaps) == 0
-    deliver(spark, src, [("S", "2020", "Q02", "2.0", None, "f", landing(1)), ("T", "2021", "Q01", "4.0", None, "f", landing(1))])
-    run_available(start_annual_totals(spark, src, log, chk))
-    full = latest_per_key(read_batch_log(spark, log), ["series_id", "year"])
-    via_snapshot = read_current(spark, log, ["series_id", "year"], snaps)
-    assert sorted(full.collect()) == sorted(via_snapshot.select(*full.columns).collect())
-    assert {(r["series_id"], r["total_value"]) for r in via_snapshot.collect()} == {("S", 3.0), ("T", 4.0)}
