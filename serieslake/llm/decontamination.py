@@ -175,8 +175,9 @@ def remove_items(docs: DataFrame, items: DataFrame, size: int = 10, coverage: fl
     found = find_items(docs, items, size).where(F.size("hit") > 0).select(F.col("doc_id").alias("_hit_id"), "n_words", "hit")
     found = found.select("_hit_id", F.struct("n_words", "hit").alias("_hit"))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left")
-    kept = joined.where(F.col("_hit").isNull() | (F.size("_hit.hit") <= coverage * F.col("_hit.n_words")))
-    text = F.when(F.col("_hit").isNull(), docs["text"]).otherwise(_without(docs["text"], F.col("_hit.hit")))
+    hit = found["_hit"]
+    kept = joined.where(hit.isNull() | (F.size(hit["hit"]) <= coverage * hit["n_words"]))
+    text = F.when(hit.isNull(), docs["text"]).otherwise(_without(docs["text"], hit["hit"]))
     return kept.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
