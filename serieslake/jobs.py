@@ -27,6 +27,7 @@ from serieslake.plans import (
     raw,
     revisions,
     sql_reports,
+    survey_files,
     sync,
 )
 from serieslake.sources.files import write_files
@@ -46,6 +47,8 @@ TREND_YEARS = (2013, 2026)
 HEAVY_HITTER_SHARE = 0.01
 # Relative difference up to which an annual figure agrees with its quarters.
 ANNUAL_TOLERANCE = 0.005
+# Year whose mean is 100 in rebased index series.
+INDEX_BASE_YEAR = 2017
 
 COMMENTS = {
     "raw_observations": "Observation rows of every landed data file, as published.",
@@ -67,6 +70,16 @@ COMMENTS = {
     "quarantine_observations": "Raw observation rows that break a hard rule, with the rules broken.",
     "current_observations": "Latest landed value per series, year and period.",
     "raw_file_quarantine": "Landed files whose header matches no expected schema version.",
+    "survey_file_quarantine": "Versions of surveys' files whose header can't be read, with the reason.",
+    "survey_raw_observations": "Lines of every survey's latest good data file.",
+    "survey_raw_series": "Series ids and codes of every survey's latest good metadata file.",
+    "survey_raw_sector": "Sector codes and labels of every survey, as landed.",
+    "survey_raw_measure": "Measure codes and labels of every survey, as landed.",
+    "survey_observations": "Clean observations of every survey, from its landed data file.",
+    "survey_series": "Trimmed series metadata of every survey.",
+    "survey_sector": "Sector code to label of every survey.",
+    "survey_measure": "Measure code to label of every survey.",
+    "survey_best_year": "Best year of every survey's series, with labels of that survey.",
     "series_lookup": "Clean series metadata, stored for lookups by name.",
 }
 
@@ -357,15 +370,18 @@ def landed_clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_current_observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the landed rows into a fresh current-values table and returns it.
+    """Builds the current-values table of all but the newest landing, then merges that one.
 
-    The table is partitioned by key bucket, so later merges rewrite only the
-    buckets they touch; it is registered as ``serieslake.current_observations``.
+    The table is registered as ``serieslake.current_observations``; later
+    landings are merged into it the same way, rewriting only their years.
     """
     ensure_database(spark)
     path = scratch_path(spark, "current-observations")
+    rows = landed_clean_rows(spark, source_dir)
+    newest = F.lit(source_observations(spark, source_dir).agg(F.max("landed_at")).first()[0])
+    revisions.merge_into_table(rows.filter(F.col("landed_at") < newest), path, scratch_path(spark, "current-staging"))
     merged = revisions.merge_into_table(
-        landed_clean_rows(spark, source_dir), path, scratch_path(spark, "current-staging")
+        rows.filter(F.col("landed_at") == newest), path, scratch_path(spark, "current-staging")
     )
     name = "serieslake.current_observations"
     if spark.catalog.tableExists(name):
@@ -615,3 +631,64 @@ def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
         read_source(spark, source_dir, "remote_files"),
         read_source(spark, source_dir, "landed_files"),
     )
+
+
+def _current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.current_observations(landed_clean_rows(spark, source_dir))
+
+
+def best_year_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each series' best year changed as files landed."""
+    return revisions.best_year_history(landed_clean_rows(spark, source_dir))
+
+
+def series_population_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each series' first-quarter values with population."""
+    return analytics.series_population_correlation(
+        _current_rows(spark, source_dir), clean_population_rows(spark, source_dir), FIRST_QUARTER
+    )
+
+
+def rebased_index_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current quarterly values of all index series on one base year."""
+    return analytics.rebased_index_series(
+        _current_rows(spark, source_dir), clean_series_rows(spark, source_dir), INDEX_BASE_YEAR
+    )
+
+
+# ---------------------------------------------------------------- many surveys, from their landed files
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    return store_table(df, name, COMMENTS[name])
+
+
+def _readable_survey_files(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All landed survey files and the versions to read; stores the quarantine."""
+    files = read_source(spark, source_dir, "survey_files")
+    checked = scratch_path(spark, "survey-file-versions")
+    survey_files.file_versions(files).write.parquet(checked)
+    versions = spark.read.parquet(checked)
+    _stored(versions.filter(F.col("reason").isNotNull()), "survey_file_quarantine")
+    return files, survey_files.latest_good(versions)
+
+
+def observations_from_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean observations of every survey, from the latest good version of its data file."""
+    raw_rows = survey_files.raw_observations(*_readable_survey_files(spark, source_dir))
+    return _stored(survey_files.observations(raw_rows), "survey_observations")
+
+
+def best_year_from_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw, clean and analytical tables of every survey, ending in its series' best years."""
+    files, latest = _readable_survey_files(spark, source_dir)
+    observations = _stored(survey_files.raw_observations(files, latest), "survey_raw_observations")
+    series = _stored(survey_files.raw_series(files, latest), "survey_raw_series")
+    sector = _stored(survey_files.raw_lookup(files, latest, "sector"), "survey_raw_sector")
+    measure = _stored(survey_files.raw_lookup(files, latest, "measure"), "survey_raw_measure")
+    best = survey_files.best_year_per_series(
+        _stored(survey_files.observations(observations), "survey_observations"),
+        _stored(survey_files.series(series), "survey_series"),
+        _stored(survey_files.lookup(sector), "survey_sector"),
+        _stored(survey_files.lookup(measure), "survey_measure"),
+    )
+    return _stored(best, "survey_best_year")

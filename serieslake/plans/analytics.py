@@ -242,3 +242,36 @@ def year_over_year_growth(current: DataFrame, periods: Sequence[str] = QUARTERS)
     with_prev = rows.withColumn("previous_value", previous)
     growth = F.when(F.col("previous_value") != 0, (F.col("value") - F.col("previous_value")) / F.abs("previous_value"))
     return with_prev.select("series_id", "year", "period", "value", "previous_value", growth.alias("growth"))
+
+
+def series_population_correlation(current: DataFrame, population: DataFrame, period: str) -> DataFrame:
+    """How closely each series' values of one period move with population.
+
+    Every value that isn't NaN is paired with each population record of its
+    year.  Columns ``series_id, n_pairs, correlation`` (Pearson); it is null
+    when all values or all populations of a series are equal.
+    """
+    values = current.filter((F.col("period") == period) & ~F.isnan("value"))
+    pairs = values.join(broadcast_if_small(population.select("year", "population")), "year")
+    varied = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("value", "population")))
+    return pairs.groupBy("series_id").agg(
+        F.count("*").alias("n_pairs"), F.when(varied, within).alias("correlation")
+    )
+
+
+def rebased_index_series(current: DataFrame, series: DataFrame, base_year: int) -> DataFrame:
+    """Quarterly values of index series as a percentage of their ``base_year`` mean.
+
+    Index series have duration code 1.  One that lacks a quarter of the base
+    year, or whose mean there is 0 or NaN, has no rows.
+    """
+    indexes = series.filter(F.col("duration_code") == "1").select("series_id")
+    rows = quarterly_rows(current).join(indexes, "series_id", "left_semi")
+    base = rows.filter(F.col("year") == base_year).groupBy("series_id").agg(
+        F.avg("value").alias("_base"), F.count("*").alias("_quarters")
+    )
+    usable = base.filter((F.col("_quarters") == len(QUARTERS)) & (F.col("_base") != 0) & ~F.isnan("_base"))
+    return rows.join(usable, "series_id").select(
+        "series_id", "year", "period", "value", (F.col("value") * 100 / F.col("_base")).alias("rebased")
+    )

@@ -10,16 +10,18 @@ or batch by batch, and leaving it unchanged when a batch is merged twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from serieslake.operators.sequences import version_changes
-from serieslake.plans.clean import clean_observations
+from serieslake.operators.sequences import with_previous
+from serieslake.plans.clean import QUARTERS, clean_observations
 
 KEY = ["series_id", "year", "period"]
 CURRENT_COLUMNS = KEY + ["value", "footnote_codes", "landed_at"]
-# Bucket of the revision sequences: landings of one day.
-REVISION_BUCKET = "day"
+CURRENT_SCHEMA = (
+    "series_id string, year int, period string, value double, footnote_codes string, landed_at timestamp"
+)
 
 
 def landed_clean_rows(raw: DataFrame) -> DataFrame:
@@ -55,88 +57,83 @@ def observation_revisions(rows: DataFrame) -> DataFrame:
     """Keys whose value changed across landings: first, last and change counts.
 
     A version is a distinct landing of a key, valued at the greatest value
-    among its rows at that landing.  A key has about one row per landing, so
-    rows are shuffled once, by key and day: the version aggregate, the
-    window inside each day and the day summaries all reuse that
-    partitioning, and only the small day summaries move again.
+    among its rows at that landing.  Rows move once, to their key; versions,
+    the comparison with the version before and the summary all stay there.
     """
-    bucket = F.date_trunc(REVISION_BUCKET, F.col("landed_at"))
-    by_day = rows.withColumn("_day", bucket).repartition(*KEY, "_day")
-    versions = by_day.groupBy(*KEY, "_day", "landed_at").agg(F.max("value").alias("value"))
-    changes = version_changes(versions, KEY, ["landed_at"], "value", F.col("_day"))
-    return changes.filter(F.col("n_changes") > 0).select(
-        *KEY,
-        "first_landed_at",
-        "first_value",
-        "last_landed_at",
-        "last_value",
-        "n_versions",
-        "n_changes",
+    versions = rows.repartition(*KEY).groupBy(*KEY, "landed_at").agg(F.max("value").alias("value"))
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*KEY).orderBy("landed_at"))
+    compared = versions.withColumn("_before", before)
+    summary = compared.groupBy(*KEY).agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.min_by("value", "landed_at").alias("first_value"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.max_by("value", "landed_at").alias("last_value"),
+        F.count("*").alias("n_versions"),
+        F.count_if(F.col("_before").isNotNull() & (F.col("value") != F.col("_before.value"))).alias("n_changes"),
     )
+    return summary.filter(F.col("n_changes") > 0)
 
 
-# Number of key buckets the current-values table is partitioned into.
-CURRENT_BUCKETS = 64
+def best_year_history(rows: DataFrame) -> DataFrame:
+    """When each series' best year by quarterly total changed, landing by landing.
 
-
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(
-        "key_bucket", F.pmod(F.xxhash64("series_id", "year", "period"), F.lit(buckets)).cast("int")
+    Most landings repeat known values, so only versions that changed a value
+    are replayed.  At each such time every year of the series has the sum of
+    the values then current; sums are compared rounded to 6 decimals, NaN is
+    greatest and equal sums go to the earliest year.  Columns ``series_id,
+    changed_at, year, total_value, previous_year``.
+    """
+    day = F.date_trunc("day", "landed_at")
+    quarters = rows.filter(F.col("period").isin(QUARTERS))
+    versions = quarters.groupBy(*KEY, "landed_at").agg(F.max("value").alias("value"))
+    changed = with_previous(versions, KEY, ["landed_at"], "value", day).filter(~F.col("value").eqNullSafe(F.col("previous")))
+    by_year = changed.groupBy("series_id", "year", "landed_at").agg(
+        *[F.max(F.when(F.col("period") == q, F.col("value"))).alias(q) for q in QUARTERS]
+    )
+    times = by_year.select("series_id", "landed_at").distinct()
+    years = by_year.groupBy("series_id", "year").agg(F.min("landed_at").alias("_since"))
+    states = (
+        times.join(years, "series_id")
+        .filter(F.col("landed_at") >= F.col("_since"))
+        .join(by_year, ["series_id", "year", "landed_at"], "left")
+    )
+    so_far = Window.partitionBy("series_id", "year").orderBy("landed_at")
+    current = [F.last(q, ignorenulls=True).over(so_far).alias(q) for q in QUARTERS]
+    total = sum((F.coalesce(q, F.lit(0.0)) for q in QUARTERS), F.lit(0.0))
+    totals = states.select("series_id", "year", "landed_at", *current).withColumn("total", total)
+    best = F.max(F.struct(F.round("total", 6), -F.col("year"), "total", "year")).alias("_best")
+    bests = totals.groupBy("series_id", "landed_at").agg(best).select("series_id", "landed_at", "_best.year", "_best.total")
+    replaced = with_previous(bests, ["series_id"], ["landed_at"], "year", day, "previous_year")
+    return replaced.filter(~F.col("year").eqNullSafe(F.col("previous_year"))).select(
+        "series_id", F.col("landed_at").alias("changed_at"), "year", F.col("total").alias("total_value"), "previous_year"
     )
 
 
-def merge_into_table(
-    batch: DataFrame,
-    path: str,
-    staging_path: str,
-    buckets: int = CURRENT_BUCKETS,
-) -> DataFrame:
+def merge_into_table(batch: DataFrame, path: str, staging_path: str) -> DataFrame:
     """Merges landed rows into the current-values table stored at ``path``.
 
-    The table is partitioned by a hash bucket of the key.  Only the buckets
-    the batch touches are read, merged with the batch (latest landing wins)
-    and written back with a dynamic partition overwrite, through
-    ``staging_path`` because files cannot be overwritten while they are read;
-    other buckets are not rewritten.  Merging the same batch again leaves the
-    table unchanged.  Returns the table as read from ``path``.
+    The table is partitioned by year, since most landings bring a few recent
+    years.  Only the years the batch touches are read, merged with it (latest
+    landing wins) and written back with a dynamic partition overwrite, through
+    ``staging_path`` because files cannot be overwritten while they are read.
+    Merging the same batch again leaves the table unchanged.  Returns the table
+    as read from ``path``.
     """
-    spark = batch.sparkSession
-    keyed = _with_bucket(batch.select(*CURRENT_COLUMNS), buckets)
+    reader = batch.sparkSession.read.schema(CURRENT_SCHEMA)
+    latest = current_observations(batch)
     try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        stored = reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = None
-    if stored is None:
-        _current_by_bucket(keyed, buckets).write.partitionBy("key_bucket").parquet(path)
-        return spark.read.parquet(path)
-    touched = keyed.select("key_bucket").distinct()
-    existing = stored.join(F.broadcast(touched), on="key_bucket", how="left_semi")
-    both = existing.select(*CURRENT_COLUMNS, "key_bucket").unionByName(keyed)
-    _current_by_bucket(both, buckets).write.mode("overwrite").partitionBy("key_bucket").parquet(staging_path)
-    (
-        spark.read.parquet(staging_path)
-        .select(*CURRENT_COLUMNS, "key_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+        _by_year(latest).parquet(path)
+        return reader.parquet(path)
+    touched = stored.join(latest.select("year").distinct(), "year", "left_semi")
+    _by_year(merge_current(touched, latest)).parquet(staging_path)
+    _by_year(reader.parquet(staging_path)).option("partitionOverwriteMode", "dynamic").parquet(path)
+    return reader.parquet(path)
 
 
-def _current_by_bucket(keyed: DataFrame, buckets: int) -> DataFrame:
-    """Latest row per key, computed inside key buckets (one shuffle, by bucket).
-
-    A key has only a few rows (one per landing), so rows are shuffled by
-    bucket directly; each task then holds whole buckets and writes about one
-    file per bucket.
-    """
-    winner = F.max(F.struct("landed_at", "value", "footnote_codes")).alias("_w")
-    return (
-        keyed.repartition(buckets, "key_bucket")
-        .groupBy("key_bucket", *KEY)
-        .agg(winner)
-        .select(*KEY, "_w.value", "_w.footnote_codes", "_w.landed_at", "key_bucket")
-    )
+def _by_year(current: DataFrame) -> DataFrameWriter:
+    """Writes one folder per year; Spark sizes the files, splitting large years."""
+    return current.hint("rebalance", F.col("year")).write.mode("overwrite").partitionBy("year")

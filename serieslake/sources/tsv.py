@@ -115,13 +115,15 @@ def write_landings(
 ) -> None:
     """Writes rows as TSV, one folder per landing ``(source_file, landed_at)``.
 
-    Each task writes its own part of a landing, so a large landing is spread
-    over many tasks rather than funnelled through one.
+    A landing's rows are brought together first, so the number of files
+    doesn't grow with the number of input tasks; adaptive execution splits a
+    large landing over several tasks, each with a file of its own.
     """
     keyed = df.withColumn(LANDING_COLUMN, landing_key(source_file, landed_at)).drop(
         source_file, landed_at
     )
-    write_tsv(keyed, path, header=header, partition_by=[LANDING_COLUMN])
+    together = keyed.hint("rebalance", F.col(LANDING_COLUMN))
+    write_tsv(together, path, header=header, partition_by=[LANDING_COLUMN])
 
 
 def read_landings(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from serieslake.plans.clean import QUARTERS, clean_observations
 from serieslake.streaming.sinks import batch_log_writer
@@ -31,35 +30,6 @@ RAW_OBSERVATION_SCHEMA = T.StructType(
     ]
 )
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("series_id", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("total_value", T.DoubleType()),
-        T.StructField("n_quarters", T.LongType()),
-    ]
-)
-# What the state function emits: pandas turns NaN into null on the way to
-# Arrow, so NaN travels as a flag and is restored in Spark.
-_STATE_OUTPUT = T.StructType(
-    TOTALS_SCHEMA.fields[:2]
-    + [
-        T.StructField("total_value", T.DoubleType()),
-        T.StructField("total_is_nan", T.BooleanType()),
-        T.StructField("n_quarters", T.LongType()),
-    ]
-)
-
-# Per (series_id, year): for each quarter whether it has a value, and the
-# current row's landing (microseconds), value (NaN as a flag) and footnote.
-_QUARTER_STATE = T.StructType(
-    [T.StructField(f"has{i}", T.BooleanType()) for i in range(4)]
-    + [T.StructField(f"landed{i}", T.LongType()) for i in range(4)]
-    + [T.StructField(f"value{i}", T.DoubleType()) for i in range(4)]
-    + [T.StructField(f"nan{i}", T.BooleanType()) for i in range(4)]
-    + [T.StructField(f"foot{i}", T.StringType()) for i in range(4)]
-)
-
 
 def read_landed_observations(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -100,51 +70,6 @@ def start_incremental_load(
     return writer.start(target)
 
 
-def _update_totals(quarters: list[str]):
-    """The per-group state update, self-contained for the Python workers."""
-
-    def update(key, batches, state):
-        import math
-
-        import pandas as pd
-
-        if state.exists:
-            s = list(state.get)
-        else:
-            s = [False] * 4 + [None] * 8 + [False] * 4 + [None] * 4
-        has, landed, stored, nans, foot = s[0:4], s[4:8], s[8:12], s[12:16], s[16:20]
-        value = [float("nan") if nans[i] else stored[i] for i in range(4)]
-
-        def rank(l, v, f):
-            nan = v is not None and isinstance(v, float) and math.isnan(v)
-            return (l, (1, 0.0) if nan else (0, v), (0, "") if f is None else (1, f))
-
-        for pdf in batches:
-            for p, l, v, f in zip(pdf["period"], pdf["landed_us"], pdf["value"], pdf["footnote_codes"]):
-                i = quarters.index(p)
-                f = None if f is None or (isinstance(f, float) and math.isnan(f)) else f
-                v = float(v)
-                l = int(l)
-                if not has[i] or rank(l, v, f) > rank(landed[i], value[i], foot[i]):
-                    has[i], landed[i], value[i], foot[i] = True, l, v, f
-        nans = [bool(has[i] and math.isnan(value[i])) for i in range(4)]
-        stored = [None if nans[i] else value[i] for i in range(4)]
-        state.update(tuple(has + landed + stored + nans + foot))
-        current = [value[i] for i in range(4) if has[i]]
-        is_nan = any(math.isnan(x) for x in current)
-        yield pd.DataFrame(
-            {
-                "series_id": [key[0]],
-                "year": [int(key[1])],
-                "total_value": [None if is_nan else float(sum(current))],
-                "total_is_nan": [is_nan],
-                "n_quarters": [len(current)],
-            }
-        )
-
-    return update
-
-
 def start_annual_totals(
     spark: SparkSession,
     source: str,
@@ -161,22 +86,16 @@ def start_annual_totals(
     """
     rows = read_landed_observations(spark, source, max_files_per_trigger)
     cleaned = clean_observations(rows, keep=["landed_at"]).filter(F.col("period").isin(QUARTERS))
-    keyed = cleaned.select(
-        "series_id", "year", "period", "value", "footnote_codes",
-        F.unix_micros("landed_at").alias("landed_us"),
-    )
-    updated = keyed.groupBy("series_id", "year").applyInPandasWithState(
-        _update_totals(list(QUARTERS)),
-        _STATE_OUTPUT,
-        _QUARTER_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    version = F.struct("landed_at", "value", "footnote_codes")
+    current = cleaned.groupBy("series_id", "year").agg(
+        *[F.max(F.when(F.col("period") == quarter, version)).alias(quarter) for quarter in QUARTERS]
     )
-    totals = updated.select(
+    values = [F.col(f"{quarter}.value") for quarter in QUARTERS]
+    totals = current.select(
         "series_id",
         "year",
-        F.when(F.col("total_is_nan"), F.lit(float("nan"))).otherwise(F.col("total_value")).alias("total_value"),
-        "n_quarters",
+        sum((F.coalesce(value, F.lit(0.0)) for value in values), F.lit(0.0)).alias("total_value"),
+        sum((value.isNotNull().cast("bigint") for value in values), F.lit(0)).cast("bigint").alias("n_quarters"),
     )
     writer = totals.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
     if available_now:
@@ -195,7 +114,7 @@ def start_current_values(
     """Starts merging landed rows into the current-values table at ``table_path``.
 
     Each micro-batch is merged with ``plans.revisions.merge_into_table``,
-    which rewrites only the key buckets the batch touches.  A batch replayed
+    which rewrites only the years the batch touches.  A batch replayed
     after a failure merges to the same table, so the result is exactly-once.
     """
     from serieslake.plans.revisions import merge_into_table

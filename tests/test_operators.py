@@ -89,10 +89,10 @@ def test_merge_into_table_batch_by_batch(spark, work_dir):
     table = f"{work_dir}/current"
     for i, stamp in enumerate(stamps):
         batch = df.filter(F.col("landed_at") == F.to_timestamp(F.lit(stamp)))
-        revisions.merge_into_table(batch, table, f"{work_dir}/staging{i}", buckets=4)
+        revisions.merge_into_table(batch, table, f"{work_dir}/staging{i}")
     merged = spark.read.parquet(table).select(*revisions.CURRENT_COLUMNS)
     once = revisions.current_observations(df).select(*revisions.CURRENT_COLUMNS)
     assert sorted(merged.collect()) == sorted(once.collect())
     last = df.filter(F.col("landed_at") == F.to_timestamp(F.lit(stamps[-1])))
-    again = revisions.merge_into_table(last, table, f"{work_dir}/staging-again", buckets=4)
+    again = revisions.merge_into_table(last, table, f"{work_dir}/staging-again")
     assert sorted(again.select(*revisions.CURRENT_COLUMNS).collect()) == sorted(once.collect())
