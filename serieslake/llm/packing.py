@@ -25,8 +25,8 @@ PIECES = (
     "sequence_id bigint, offset bigint"
 )
 
-#: A task's caches are emptied at this many entries.
-CACHED_WORDS = 400_000
+#: A task forgets the words it knows when they are this many.
+KNOWN_WORDS = 800_000
 #: New words that are encoded at a time.
 NEW_WORDS = 500
 #: How the vocabulary splits normalised text into words, which it then encodes one by one.
@@ -47,31 +47,35 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
-            return self._ids(text)
+        self.known: dict[str, bytes] = {"": b""}
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; new words of all texts are learnt together."""
+        chunks = [None if any(token in text for token in self.special) else self._split(text) for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {"": b""}
+        self._learn(set().union(*filter(None, chunks)))
+        for text, own in zip(texts, chunks):
+            yield self._ids(text) if own is None else self._joined(own)
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
         text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text)
-        chunks = text.replace("\n", " ").split(" ")
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks = {"": b""}
-        if new := set(chunks).difference(self.chunks):
-            words = {chunk: WORD.findall(chunk) for chunk in new}
-            self._learn(set().union(*words.values()))
-            self.chunks.update((chunk, b"".join(map(self.known.__getitem__, own))) for chunk, own in words.items())
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        return text.replace("\n", " ").split(" ")
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(words.difference(self.known))
-        for at in range(0, len(new), NEW_WORDS):
-            part = new[at : at + NEW_WORDS]
+    def _joined(self, words: list[str]) -> bytes:
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Learns chunks between spaces: letters alone are one word, others may hold several."""
+        new = chunks.difference(self.known)
+        mixed = {chunk: WORD.findall(chunk) for chunk in new if not chunk.isalpha()}
+        words = list(new.difference(mixed).union(*mixed.values()).difference(self.known))
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at : at + NEW_WORDS]
             together = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             ids, of = np.array(together.ids, "<u4").tobytes(), np.array(together.word_ids, np.int64)
             cuts = np.flatnonzero(np.diff(of, prepend=-1, append=-1)).tolist()
@@ -79,6 +83,7 @@ class Encoder:
                 self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(part, cuts, cuts[1:]))
             else:  # lower case can split a word further
                 self.known.update((w, self._ids(w)) for w in part)
+        self.known.update((chunk, self._joined(own)) for chunk, own in mixed.items())
 
 
 def cut(tokens: int, capacity: int, slack: int) -> Iterator[tuple[int, int]]:
@@ -173,8 +178,9 @@ def pack(
             return out
 
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                packer.add(doc_id, encode(text or "") + end)
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
+                packer.add(doc_id, ids + end)
             yield taken()
         packer.finish()
         yield taken()
