@@ -79,8 +79,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's group of near-duplicates."""
-    return near_dedup.near_duplicates(read_source(spark, source_dir, "documents"))
+    """Each document's group of near-duplicates by their pairs of neighbouring words."""
+    return near_dedup.near_duplicates(read_source(spark, source_dir, "documents"), size=2)
 
 
 def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Near-duplicate documents by min-max hashing.
 
-Under each random permutation of its word pairs a document keeps both the
+Under each random permutation of its word runs a document keeps both the
 smallest and the largest value, so one evaluation gives two rows of the
 signature.  Documents that agree in a band of the signature are candidates, and
-a link counts only if the full sets of word pairs are similar enough.
+a link counts only if the full sets of word runs are similar enough.
 """
 
 from __future__ import annotations
@@ -28,14 +28,15 @@ _ODD = np.random.default_rng(8).integers(0, 2**63, PERMUTATIONS, np.uint64) * np
 BLOCK = 256
 
 
-def shingle_sets(words: Words, size: int = 2) -> list[np.ndarray]:
+def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """The sorted distinct runs of ``size`` words of each text; a shorter text is one run."""
     runs, bounds = windows(words, size)
     out = []
     for text, (a, b) in enumerate(zip(bounds, bounds[1:])):
         own = runs[a:b]
         if a == b and words.bounds[text] < words.bounds[text + 1]:
-            own = mix(words.hashes[words.bounds[text] : words.bounds[text + 1]].sum(keepdims=True) + np.uint64(size))
+            own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            own = mix((own * _ODD[: len(own)]).sum(keepdims=True) + np.uint64(size))  # the order of the words counts
         out.append(np.unique(own))
     return out
 
@@ -54,26 +55,32 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return keys.T.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=1 << 20):
-        sets = shingle_sets(hash_words(batch.column("text"), lower=True))
-        full = [i for i, own in enumerate(sets) if len(own)]
-        bands: list = [None] * len(sets)
-        if full:
-            for i, keys in zip(full, signatures([sets[i] for i in full])):
-                bands[i] = keys
-        # two independent sums tell sets apart
-        digests = [mix(own).sum(dtype=np.uint64).tobytes() + mix(own ^ _ODD[0]).sum(dtype=np.uint64).tobytes() for own in sets]
-        yield pa.record_batch(
-            [batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"],
-        )
+def _sign(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=1 << 20):
+            sets = shingle_sets(hash_words(batch.column("text"), lower=True), size)
+            full = [i for i, own in enumerate(sets) if len(own)]
+            bands: list = [None] * len(sets)
+            if full:
+                for i, keys in zip(full, signatures([sets[i] for i in full])):
+                    bands[i] = keys
+            # two independent sums tell sets apart
+            digests = [mix(own).sum(dtype=np.uint64).tobytes() + mix(own ^ _ODD[0]).sum(dtype=np.uint64).tobytes() for own in sets]
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"],
+            )
+
+    return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = shingle_sets(hash_words(batch.column("text"), lower=True))
-        yield pa.record_batch([batch.column("doc_id"), pa.array([own.tobytes() for own in sets], pa.binary())], ["doc_id", "shingles"])
+def _sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(hash_words(batch.column("text"), lower=True), size)
+            yield pa.record_batch([batch.column("doc_id"), pa.array([own.tobytes() for own in sets], pa.binary())], ["doc_id", "shingles"])
+
+    return run
 
 
 def _similar(least: int):
@@ -141,11 +148,11 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     raise RuntimeError("the components did not settle")
 
 
-def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = 80, size: int = 5) -> DataFrame:
     """Groups documents linked by a Jaccard similarity of at least ``similarity`` percent.
 
-    A document's set holds its distinct pairs of neighbouring words, split at
-    white space and with A-Z taken as a-z; a text of one word is a set of one.
+    A document's set holds its distinct runs of ``size`` neighbouring words, split
+    at white space and with A-Z taken as a-z; a shorter text is a set of one.
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest ``doc_id`` that links lead to, itself included) and ``kept``.  Null
     and empty texts are linked with nothing.  A null ``doc_id`` is in no group
@@ -159,7 +166,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "near-duplicates")
     texts = docs.select(docs["doc_id"].cast("bigint"), docs["text"])
-    signed = _stored(texts.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"), folder, "signed")
+    signed = _stored(texts.mapInArrow(_sign(size), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"), folder, "signed")
     classes = signed.where("doc_id is not null and n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min(F.struct("doc_id", "bands")).alias("first")
     )
@@ -171,7 +178,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     central = members.groupBy("id").agg(F.count("*").alias("degree"))
     members = _stored(members.join(central, "id"), folder, "ranked")
     sets = texts.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = _stored(sets.mapInArrow(_sets, "doc_id bigint, shingles binary"), folder, "sets")
+    sets = _stored(sets.mapInArrow(_sets(size), "doc_id bigint, shingles binary"), folder, "sets")
 
     centers = members.groupBy("band").agg(
         F.max(F.struct("degree", F.col("id").alias("center"))).alias("central"), F.min("id").alias("least")
@@ -215,7 +222,7 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: int, folder: str) -> D
     return _stored(both.select("a", "b", "left", "right").mapInArrow(_similar(similarity), "a bigint, b bigint"), folder, "links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = 80, size: int = 5) -> DataFrame:
     """Keeps the document with the smallest ``doc_id`` of each group, with all its columns."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
+    dropped = near_duplicates(docs, similarity, size).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")

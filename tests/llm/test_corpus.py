@@ -67,12 +67,21 @@ def test_near_duplicates_link_through_a_third_document(spark, nothing):
     words = [f"w{i}" for i in range(100)]
     chain = [" ".join(words[: 100 - 8 * i]) for i in range(4)]  # neighbours overlap by over 80%, the ends don't
     rows = [(10 + i, t, None, None) for i, t in enumerate(chain)] + [(1, "quite another text", None, None), (2, None, None, None)]
-    found = {r.doc_id: r for r in near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    found = {r.doc_id: r for r in near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), size=2).collect()}
     assert {i: r.component_id for i, r in found.items()} == {10: 10, 11: 10, 12: 10, 13: 10, 1: 1, 2: 2}
     assert found[10].n_shingles == 99 and {i for i, r in found.items() if not r.kept} == {11, 12, 13}
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_edited_copies_stay_unless_runs_of_five_words_agree(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [w if i % 20 else "new" for i, w in enumerate(words)]  # of word pairs 83% agree, of runs of five 64%
+    texts = [" ".join(words), " ".join(edited), "red green blue", "blue green red", "Red green  blue"]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(rows).collect()) == [0, 1, 2, 3]
+    assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(rows, size=2).collect()) == [0, 2, 3]
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, nothing):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "Vu, ünïcode"), (3, None), (None, "one")], "item_id bigint, text string")
     rows = {r.doc_id: r for r in decontamination.find_items(docs, items).collect()}
