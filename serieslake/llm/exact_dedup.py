@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.llm.rows import drop_rows, row_id
 from serieslake.sources.tables import scratch_path
 
 #: Filter positions per row, and the most positions of all (a filter of 32 MB).
@@ -73,10 +74,16 @@ def group_texts(docs: DataFrame) -> DataFrame:
     all others; rows that repeat a ``doc_id`` and its text share one decision.
     Other columns are not read.
     """
+    return _grouped(docs).drop("row")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The result of ``group_texts`` with each row's id as ``row``."""
     spark = docs.sparkSession
     text = F.coalesce(docs["text"], F.lit(""))
     path = scratch_path(spark, "digests")
     docs.select(
+        row_id(docs).alias("row"),
         docs["doc_id"].cast("bigint").alias("doc_id"),
         F.char_length(text).alias("size"),
         F.sha2(F.regexp_replace(text, r"[ \x09-\x0D]+", ""), 256).alias("text_sha256"),
@@ -92,22 +99,21 @@ def group_texts(docs: DataFrame) -> DataFrame:
 
     tested = digests.withColumn("repeated", met_twice("digest"))
     alone = tested.where(~F.col("repeated")).select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+        "row", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     several = tested.where("repeated")
     # written first, so that the join below can split a text with very many copies
     several.groupBy("text_sha256").agg(
-        F.min(F.struct((-F.col("size")).alias("size"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
+        F.min(F.struct((-F.col("size")).alias("size"), "doc_id", "row")).alias("first"), F.count("*").alias("group_size")
     ).write.parquet(f"{path}-groups")
     groups = spark.read.parquet(f"{path}-groups")
     return alone.unionAll(
         several.join(groups, "text_sha256").select(
-            "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+            "row", "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
         )
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keeps one row of each group of equal texts (see ``group_texts``), with all its columns."""
-    dropped = group_texts(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+    return drop_rows(docs, _grouped(docs).where(~F.col("kept")).select("row"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.llm.rows import by_row, drop_rows
 from serieslake.llm.words import Words, hash_words, slices
 
 #: Words share this many vectors of this many numbers (4 MB), by their hash.
@@ -189,6 +190,5 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Keeps the documents that score at least ``least``, with all their columns."""
-    scores = score(docs, train(docs, labels))
-    poor = scores.where(F.col("score") < least).select(F.col("doc_id").alias("_poor_id"))
-    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["_poor_id"]), "left_anti")
+    scores = score(by_row(docs), train(docs, labels))
+    return drop_rows(docs, scores.where(F.col("score") < least).select("doc_id"))

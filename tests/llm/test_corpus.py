@@ -82,6 +82,25 @@ def test_edited_copies_stay_unless_runs_of_five_words_agree(spark):
     assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(rows, size=2).collect()) == [0, 2, 3]
 
 
+def test_rows_without_an_id_of_their_own_are_dropped_one_by_one(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [(None, "a clean text"), (None, "copy  of one"), (None, "copy of one"), (7, "its own words"), (7, f"{long} end"), (3, long), (None, f"{long} tail")]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in texts], SCHEMA)
+    left = lambda frame: sorted(r.text for r in frame.collect())
+    assert left(exact_dedup.drop_copies(rows)) == sorted(t for _, t in texts if t != "copy of one")
+    assert left(near_dedup.drop_near_duplicates(rows.where("text != 'copy  of one'"))) == sorted(["a clean text", "copy of one", "its own words", f"{long} tail"])
+
+
+def test_poor_texts_take_no_others_of_their_id_along(spark):
+    good, bad = "the cat sat on the mat and slept. ", "### @@ BUY !! NOW $$ "
+    rows = [(i, (good if i % 2 else bad) * (1 + i % 5), None, None) for i in range(80)]
+    rows += [(i, text * 7, None, None) for i in (None, 99) for text in (good, bad)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id bigint, quality int")
+    kept = quality.drop_poor(frame, labels).where("doc_id is null or doc_id = 99").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, good * 7), (99, good * 7)}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, nothing):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "Vu, ünïcode"), (3, None), (None, "one")], "item_id bigint, text string")
     rows = {r.doc_id: r for r in decontamination.find_items(docs, items).collect()}
