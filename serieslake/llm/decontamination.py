@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from serieslake.llm.rows import by_row, row_id
 from serieslake.llm.words import ALPHANUMERIC, hash_words, slices
 
 #: Items are read in blocks of about this many words, so that an automaton stays small.
@@ -170,11 +171,12 @@ def remove_items(docs: DataFrame, items: DataFrame, size: int = 10, coverage: fl
 
     A document of whose words more than the share ``coverage`` is hit goes;
     of others, the hit words go and the text around them stays as it is.
-    Documents without a hit come back unchanged, with all their columns.
+    Documents without a hit come back unchanged, with all their columns.  Each
+    row is judged by its own text, also if its ``doc_id`` is null or repeated.
     """
-    found = find_items(docs, items, size).where(F.size("hit") > 0).select(F.col("doc_id").alias("_hit_id"), "n_words", "hit")
-    found = found.select("_hit_id", F.struct("n_words", "hit").alias("_hit"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left")
+    found = find_items(by_row(docs), items, size).where(F.size("hit") > 0).select(F.col("doc_id").alias("_hit_row"), "n_words", "hit")
+    found = found.select("_hit_row", F.struct("n_words", "hit").alias("_hit"))
+    joined = docs.join(found, row_id(docs) == found["_hit_row"], "left")
     hit = found["_hit"]
     kept = joined.where(hit.isNull() | (F.size(hit["hit"]) <= coverage * hit["n_words"]))
     text = F.when(hit.isNull(), docs["text"]).otherwise(_without(docs["text"], hit["hit"]))

@@ -111,6 +111,14 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, nothing):
     assert decontamination.find_items(nothing, items).count() == 0
 
 
+def test_benchmark_passages_are_cut_from_their_own_text_only(spark):
+    clean = " ".join(f"word{i}" for i in range(60))
+    texts = [(None, f"{clean} {PASSAGE}"), (None, "short and clean"), (None, f"{PASSAGE} {clean}"), (7, f"{PASSAGE} {clean} end"), (7, clean)]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in texts], SCHEMA)
+    left = decontamination.remove_items(rows, spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string")).collect()
+    assert sorted(r.text.strip() for r in left) == sorted([clean, "short and clean", clean, f"{clean} end", clean])
+
+
 def test_packed_pieces_give_every_token_once(docs, nothing):
     rows = packing.pack(docs).collect()
     sequences = defaultdict(list)
