@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.rows import drop_rows, row_id
+from serieslake.llm.rows import drop_rows_and_repeats, row_id
 from serieslake.sources.tables import scratch_path
 
 #: Filter positions per row, and the most positions of all (a filter of 32 MB).
@@ -115,5 +115,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keeps one row of each group of equal texts (see ``group_texts``), with all its columns."""
-    return drop_rows(docs, _grouped(docs).where(~F.col("kept")).select("row"))
+    """Keeps exactly one row of each group of equal texts (see ``group_texts``), with all its columns.
+
+    Of rows with the same ``doc_id`` and text any one stays.
+    """
+    dropped = _grouped(docs).where(~F.col("kept")).select("row")
+    return drop_rows_and_repeats(docs, dropped, scratch_path(docs.sparkSession, "exact-copies"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.rows import by_row, drop_rows, row_id
+from serieslake.llm.rows import by_row, drop_rows_and_repeats, row_id
 from serieslake.llm.words import Words, hash_words, mix, slices, windows
 from serieslake.sources.tables import scratch_path
 
@@ -227,7 +227,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: int = 80, size: int = 5) -
     """Keeps the document with the smallest ``doc_id`` of each group, with all its columns.
 
     Rows are grouped one by one, also those with a null ``doc_id``, which sorts
-    before all others, or with one that another text has too.
+    before all others, or with one that another text has too.  Of rows with the same ``doc_id`` and
+    text any one stays.
     """
     folder = scratch_path(docs.sparkSession, "near-copies")
     linked = near_duplicates(by_row(docs), similarity, size).where(~F.col("kept")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
@@ -235,4 +236,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: int = 80, size: int = 5) -
     linked = _stored(linked.unionAll(linked.select("group", "group")).distinct(), folder, "groups")
     ids = docs.select(row_id(docs).alias("row"), docs["doc_id"].cast("bigint").alias("doc_id"))
     first = linked.join(ids, "row").groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
-    return drop_rows(docs, linked.select("row").join(_stored(first, folder, "first"), "row", "left_anti"))
+    dropped = linked.select("row").join(_stored(first, folder, "first"), "row", "left_anti")
+    return drop_rows_and_repeats(docs, dropped, folder)

@@ -91,6 +91,15 @@ def test_rows_without_an_id_of_their_own_are_dropped_one_by_one(spark):
     assert left(near_dedup.drop_near_duplicates(rows.where("text != 'copy  of one'"))) == sorted(["a clean text", "copy of one", "its own words", f"{long} tail"])
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    texts = [(1, "loaded twice"), (1, "loaded twice"), (2, "loaded  twice"), (2, "loaded  twice"), (3, "once"), (None, "no id"), (None, "no id"), (4, None), (4, None)]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in texts], SCHEMA)
+    left = exact_dedup.drop_copies(rows)
+    assert left.columns == rows.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "no id"), (2, "loaded  twice"), (3, "once"), (4, None)]
+    assert near_dedup.drop_near_duplicates(rows.where("doc_id = 1")).count() == 1
+
+
 def test_poor_texts_take_no_others_of_their_id_along(spark):
     good, bad = "the cat sat on the mat and slept. ", "### @@ BUY !! NOW $$ "
     rows = [(i, (good if i % 2 else bad) * (1 + i % 5), None, None) for i in range(80)]
