@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm import chat, decontamination, exact_dedup, near_dedup, packing, quality, repeated_passages, url_filter, warc
+from serieslake.llm import chat, decontamination, exact_dedup, main_text, near_dedup, packing, quality, repeated_passages, url_filter, warc
 from serieslake.sources.tables import read_source, scratch_path
 
 #: Sections of sites that a crawl takes or leaves.
@@ -63,6 +63,12 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = main_text.extract(read_source(spark, source_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def rendered_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged conversation that isn't the beginning of a longer one, as marked-up text."""
     return chat.render(read_source(spark, source_dir, "conversations"))
