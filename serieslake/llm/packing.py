@@ -60,7 +60,8 @@ class Encoder:
 
     @staticmethod
     def _split(text: str) -> list[str]:
-        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text)
+        # the only letter that becomes two characters in lower case, the second of them no letter
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("İ", "i\u0307")
         return text.replace("\n", " ").split(" ")
 
     def _ids(self, text: str) -> bytes:
