@@ -68,12 +68,13 @@ def render(chats: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``part`` (0 unless the conversation has turn numbers of
     1,024 or more), ``turns`` and ``text``; a conversation's text is that of its
     parts one after the other.  Turns are in order of their number, then role
-    and text.  A null role is shown as ``user`` and a null text as empty; the
-    marks are taken out of texts, so that a turn can't forge another one.  An
+    and text.  A null role is shown as ``user`` and a null text as empty.  In
+    roles and texts ``<|`` becomes ``< |``, and a role is one line, so that no turn can forge
+    or close another one.  An
     empty table gives no rows; other columns are not read.
     """
-    body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "")
-    shown = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("user")), F.lit("\n"), body, F.lit("<|im_end|>\n"))
+    role, text = (F.replace(F.coalesce(c, F.lit(default)), F.lit("<|"), F.lit("< |")) for c, default in (("role", "user"), ("text", "")))
+    shown = F.concat(F.lit("<|im_start|>"), F.translate(role, "\r\n", "  "), F.lit("\n"), text, F.lit("<|im_end|>\n"))
     turns = F.array_sort(F.collect_list(F.struct("turn", "role", "text", "shown")))
     return (
         _numbered(chats)
