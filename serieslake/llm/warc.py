@@ -28,6 +28,8 @@ RECORDS = "record_id string, record_type string, url string, refers_to string, p
 NAMES = [column.split()[0] for column in RECORDS.split(", ")]
 #: Bytes read at a time.
 CHUNK = 1 << 20
+#: Byte ranges are read by at most so many tasks, some of them by the same one.
+MOST_TASKS = 20_000
 #: Bytes that tell whether a gzip member is a record.
 HEAD = 1 << 10
 
@@ -178,7 +180,8 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 <
     sizes = files.select("file").mapInArrow(measure, "file string, size bigint")
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes).cast("bigint"))
     ranges = sizes.select("file", F.explode(starts).alias("start"))
-    return ranges.repartition(F.col("file"), F.col("start")).mapInArrow(scan, RECORDS)
+    # a stated number, as Spark would merge rows as small as these into one task
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)), "file", "start").mapInArrow(scan, RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
