@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from serieslake.sources.tables import scratch_path
+
 #: Bits set for an entry, all in one 64-bit block.
 BITS_PER_ENTRY = 6
 #: The filter has a block for each entry, but no more than this many (32 MB).
@@ -76,12 +78,15 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
         )
         for n, m in shapes
     ]
-    addresses = judged.select("host", "path").distinct()
+    addresses = judged.where("host != ''").select("host", "path").distinct()
     keys = addresses.select("host", "path", F.explode(F.array(*cuts).cast("array<string>")).alias("rule"))
     possible = keys.where("rule is not null").where(maybe_listed(block, _mask(F.col("rule"))))
     best = possible.join(listed, "rule").groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best")
     )
-    return judged.join(best, ["host", "path"], "left").select(
+    # written first, so that the join below can split an address that very many pages have
+    folder = scratch_path(spark, "judged-addresses")
+    best.write.parquet(folder)
+    return judged.join(spark.read.parquet(folder), ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
