@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import html
 from collections import Counter
+from html.entities import html5
 from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
+from serieslake.functions.html import unescape_html
 from serieslake.plans import sync
 from serieslake.sources.tables import read_source
 
@@ -54,16 +57,16 @@ class Anchors(HTMLParser):
             self._open = None
 
 
-def parsed_links(html: str) -> list[tuple[str, str]]:
+def parsed_links(page: str) -> list[tuple[str, str]]:
     p = Anchors()
-    p.feed(html)
+    p.feed(page)
     p.close()
     return p.links
 
 
-def pages_df(spark, html):
+def pages_df(spark, page):
     return spark.createDataFrame(
-        [(1, "https://example.org/pub/time.series/pr/", 200, html)],
+        [(1, "https://example.org/pub/time.series/pr/", 200, page)],
         "page_id long, page_url string, http_status int, html string",
     ).withColumn("fetched_at", F.current_timestamp())
 
@@ -81,11 +84,38 @@ def test_listing_items(spark):
 
 
 def test_truncated_page(spark):
-    html = '<a href="one.txt">one</a><a href="two.txt">tw'
-    got = [(r["href"], r["text"]) for r in sync.extract_links(pages_df(spark, html)).collect()]
+    page = '<a href="one.txt">one</a><a href="two.txt">tw'
+    got = [(r["href"], r["text"]) for r in sync.extract_links(pages_df(spark, page)).collect()]
     assert got == [("one.txt", "one"), ("two.txt", "tw")]
 
 
+REFERENCES = [
+    "a&lowbar;b&period;txt", "x&comma;y", "a&amp", "a&#38", "&#38;&#x26;&#X26;&#0038;", "&notit; &notin; &not; &notin", "&copy2020&copy;",
+    "&apos;&quot;&lt;&gt;&AMP&LT", "&#128;&#x99;&#129;", "&#0;&#xD800;&#x110000;&#99999999999999999999;&#xfffffffffffffffffff;", "&#11;&#1;a&#127;&#xfdd0;&#x1ffff;",
+    "&#13;&#10;&#9;", "&unknown; & &; &# &#x &#; &#xg; &&amp;", "&fjlig;&NotEqualTilde;&CounterClockwiseContourIntegral;", "&#x1F642;&#128578 é&eacute;&eacute", "&amp;amp;", "",
+]
+
+
+def test_every_kind_of_character_reference(spark):
+    rows = spark.createDataFrame([(t,) for t in REFERENCES] + [(None,)], "t string")
+    got = [r[0] for r in rows.select(unescape_html(F.col("t"))).collect()]
+    assert got == [html.unescape(t) for t in REFERENCES] + [None]
+
+
+def test_all_names_and_numbers_of_references(spark):
+    texts = [f"&{name}{end}" for name in html5 for end in ("", "x", ";z")]
+    texts += [f"&#{n}{end}" for n in [*range(0, 700), *range(0xD7F0, 0xE010), *range(0xFD00, 0x10010), 0x10FFFF] for end in (";", "g")]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").repartition(4)
+    wrong = [(r[0], r[1]) for r in rows.select("t", unescape_html(F.col("t"))).collect() if r[1] != html.unescape(r[0])]
+    assert not wrong, wrong[:20]
+
+
+def test_references_in_links(spark):
+    page = '<a href="a&lowbar;b&period;txt?x&#61;1&amp">a&comma;&nbsp;b&#33</a>'
+    assert [(r["href"], r["text"]) for r in sync.extract_links(pages_df(spark, page)).collect()] == [("a_b.txt?x=1&", "a,\xa0b!")]
+    assert [r["name"] for r in sync.page_items(pages_df(spark, page)).collect()] == ["a_b.txt?x=1&"]
+
+
 def test_sample_pages_match_html_parser(spark, odd_dir):
     pages = read_source(spark, odd_dir, "listing_pages")
     got = Counter((r["page_id"], r["href"], r["text"]) for r in sync.extract_links(pages).collect())
