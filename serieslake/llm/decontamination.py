@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from serieslake.llm.rows import by_row, row_id
 from serieslake.llm.words import ALPHANUMERIC, hash_words, slices
+from serieslake.sources.tables import scratch_path
 
 #: Items are read in blocks of about this many words, so that an automaton stays small.
 BLOCK_WORDS = 50_000
@@ -175,7 +176,10 @@ def remove_items(docs: DataFrame, items: DataFrame, size: int = 10, coverage: fl
     row is judged by its own text, also if its ``doc_id`` is null or repeated.
     """
     found = find_items(by_row(docs), items, size).where(F.size("hit") > 0).select(F.col("doc_id").alias("_hit_row"), "n_words", "hit")
-    found = found.select("_hit_row", F.struct("n_words", "hit").alias("_hit"))
+    # written first: few documents are hit, so Spark can send them to the others
+    folder = scratch_path(docs.sparkSession, "benchmark-hits")
+    found.select("_hit_row", F.struct("n_words", "hit").alias("_hit")).write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
     joined = docs.join(found, row_id(docs) == found["_hit_row"], "left")
     hit = found["_hit"]
     kept = joined.where(hit.isNull() | (F.size(hit["hit"]) <= coverage * hit["n_words"]))

@@ -8,7 +8,7 @@ which a small two-layer network turns into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.llm.rows import by_row, drop_rows
 from serieslake.llm.words import Words, hash_words, slices
 
 #: Words share this many vectors of this many numbers (4 MB), by their hash.
@@ -56,7 +55,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WORDS * SIZE)
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 << 20):
             words = hash_words(batch.column("text"), KINDS)
             number, places, signs = _index(words)
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
@@ -167,6 +166,22 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     return Model(vectors, layers, center, spread, temperature)
 
 
+def _scored(docs: DataFrame, model: Model | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]]:
+    """A function for tasks that gives slices of their rows with the rows' scores."""
+    shared = docs.sparkSession.sparkContext.broadcast(model and tuple(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        model = shared.value and Model(*shared.value)
+        for batch in slices(batches):
+            scores = np.full(batch.num_rows, 0.5)
+            if model:
+                x = (pool(batch.column("text"), model.vectors) - model.center) / model.spread
+                scores = _sigmoid(_forward(x, model.layers)[1] / model.temperature)
+            yield batch, scores
+
+    return run
+
+
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
     """The probability of good quality of every document: ``doc_id, score``.
 
@@ -174,21 +189,25 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     score of a zero vector; without a model every score is 0.5.  Repeated rows
     are scored each; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model and tuple(model))
+    scored = _scored(docs, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value and Model(*shared.value)
-        for batch in slices(batches):
-            scores = np.full(batch.num_rows, 0.5)
-            if model:
-                x = (pool(batch.column("text"), model.vectors) - model.center) / model.spread
-                scores = _sigmoid(_forward(x, model.layers)[1] / model.temperature)
+        for batch, scores in scored(batches):
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"]).mapInArrow(run, "doc_id bigint, score double")
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """Keeps the documents that score at least ``least``, with all their columns."""
-    scores = score(by_row(docs), train(docs, labels))
-    return drop_rows(docs, scores.where(F.col("score") < least).select("doc_id"))
+    """Keeps the documents that score at least ``least``, with all their columns.
+
+    Each row is judged where it is read, so documents aren't moved.  Null and
+    empty texts are scored like any other; with no labels every document stays.
+    """
+    scored = _scored(docs, train(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in scored(batches):
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(run, docs.schema)

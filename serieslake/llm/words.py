@@ -106,7 +106,7 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), bounds
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches so that a slice holds about ``size`` bytes of text, or one text."""
     for batch in batches:
         _, bounds = string_bytes(batch.column(column))
