@@ -178,7 +178,7 @@ def pack(
             packer.rows = []
             return out
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):  # new words are learnt in larger groups
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
                 packer.add(doc_id, ids + end)
