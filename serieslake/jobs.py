@@ -20,6 +20,7 @@ from serieslake.operators.regression import linear_fit
 from serieslake.plans import (
     analytics,
     clean,
+    dynamics,
     feed_interface,
     file_schemas,
     population,
@@ -49,6 +50,9 @@ HEAVY_HITTER_SHARE = 0.01
 ANNUAL_TOLERANCE = 0.005
 # Year whose mean is 100 in rebased index series.
 INDEX_BASE_YEAR = 2017
+# Years whose changes are compared between series, and the least correlation of a pair.
+PROFILE_YEARS = (2005, 2017)
+ALIKE_CORRELATION = 0.9
 
 COMMENTS = {
     "raw_observations": "Observation rows of every landed data file, as published.",
@@ -656,6 +660,42 @@ def rebased_index_series(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- how series move
+
+def current_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.current_annual_totals(landed_clean_rows(spark, source_dir))
+
+
+def totals_at_every_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current quarterly totals by sector, measure and year, at all eight levels."""
+    return analytics.totals_at_every_level(current_annual_totals(spark, source_dir), clean_series_rows(spark, source_dir))
+
+
+def population_known_at_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed value with the population figure known at that time."""
+    rows = clean.clean_observations(source_observations(spark, source_dir), keep=["source_file", "landed_at"])
+    columns = ["series_id", "year", "period", "value", "source_file", "landed_at"]
+    return population.population_known_at_landing(rows.select(*columns), population_history(spark, source_dir))
+
+
+def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend, season and rest of every quarterly value published unadjusted."""
+    return dynamics.seasonal_adjustment(_current_rows(spark, source_dir), clean_series_rows(spark, source_dir))
+
+
+def trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of years in which each series grew at its own steady rate."""
+    return dynamics.trend_breaks(current_annual_totals(spark, source_dir))
+
+
+def series_moving_alike(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of series whose yearly changes are closely correlated."""
+    profiles = dynamics.yearly_profiles(current_annual_totals(spark, source_dir), *PROFILE_YEARS)
+    stored = scratch_path(spark, "profiles")
+    profiles.write.parquet(stored)
+    return dynamics.moving_alike(spark.read.parquet(stored), PROFILE_YEARS[1] - PROFILE_YEARS[0], ALIKE_CORRELATION)
+
+
 # ---------------------------------------------------------------- many surveys, from their landed files
 
 def _stored(df: DataFrame, name: str) -> DataFrame:

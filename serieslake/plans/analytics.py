@@ -275,3 +275,23 @@ def rebased_index_series(current: DataFrame, series: DataFrame, base_year: int)
     return rows.join(usable, "series_id").select(
         "series_id", "year", "period", "value", (F.col("value") * 100 / F.col("_base")).alias("rebased")
     )
+
+
+#: What quarterly totals are grouped by, alone and together.
+LEVEL_COLUMNS = ["sector_code", "measure_code", "year"]
+
+
+def totals_at_every_level(totals: DataFrame, series: DataFrame) -> DataFrame:
+    """Quarterly totals by every combination of sector, measure and year at once.
+
+    ``level`` names the columns that a row is grouped by; the others are null
+    there, while a null code inside the level is a group of its own.  A series
+    counts under each of its codes, and under null codes without metadata.
+    """
+    codes = series.select("series_id", "sector_code", "measure_code").distinct()
+    grouped = totals.join(codes, "series_id", "left").cube(*LEVEL_COLUMNS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in LEVEL_COLUMNS]).alias("level"),
+        F.sum("total_value").alias("total_value"),
+        F.count_distinct("series_id").alias("n_series"),
+    )
+    return grouped.select("level", *LEVEL_COLUMNS, "total_value", "n_series")

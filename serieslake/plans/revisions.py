@@ -43,6 +43,25 @@ def current_observations(rows: DataFrame) -> DataFrame:
     )
 
 
+def current_annual_totals(rows: DataFrame) -> DataFrame:
+    """Sum and number of the current quarterly values of each series and year.
+
+    The latest landing of every quarter is a maximum kept beside the others, so
+    rows are shuffled once and a stream can hold the same state.
+    """
+    version = F.struct("landed_at", "value", "footnote_codes")
+    current = rows.filter(F.col("period").isin(QUARTERS)).groupBy("series_id", "year").agg(
+        *[F.max(F.when(F.col("period") == quarter, version)).alias(quarter) for quarter in QUARTERS]
+    )
+    values = [F.col(f"{quarter}.value") for quarter in QUARTERS]
+    return current.select(
+        "series_id",
+        "year",
+        sum((F.coalesce(value, F.lit(0.0)) for value in values), F.lit(0.0)).alias("total_value"),
+        sum((value.isNotNull().cast("bigint") for value in values), F.lit(0)).cast("bigint").alias("n_quarters"),
+    )
+
+
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The current-values table after merging ``batch`` into ``current``.
 

@@ -11,11 +11,11 @@ value in the total and a row arriving late is still counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from serieslake.plans.clean import QUARTERS, clean_observations
+from serieslake.plans.clean import clean_observations
+from serieslake.plans.revisions import current_annual_totals, merge_into_table
 from serieslake.streaming.sinks import batch_log_writer
 
 RAW_OBSERVATION_SCHEMA = T.StructType(
@@ -85,19 +85,8 @@ def start_annual_totals(
     current totals.
     """
     rows = read_landed_observations(spark, source, max_files_per_trigger)
-    cleaned = clean_observations(rows, keep=["landed_at"]).filter(F.col("period").isin(QUARTERS))
-    version = F.struct("landed_at", "value", "footnote_codes")
-    current = cleaned.groupBy("series_id", "year").agg(
-        *[F.max(F.when(F.col("period") == quarter, version)).alias(quarter) for quarter in QUARTERS]
-    )
-    values = [F.col(f"{quarter}.value") for quarter in QUARTERS]
-    totals = current.select(
-        "series_id",
-        "year",
-        sum((F.coalesce(value, F.lit(0.0)) for value in values), F.lit(0.0)).alias("total_value"),
-        sum((value.isNotNull().cast("bigint") for value in values), F.lit(0)).cast("bigint").alias("n_quarters"),
-    )
-    writer = totals.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
+    cleaned = clean_observations(rows, keep=["landed_at"])
+    writer = current_annual_totals(cleaned).writeStream.option("checkpointLocation", checkpoint).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.foreachBatch(batch_log_writer(log_path)).start()
@@ -117,8 +106,6 @@ def start_current_values(
     which rewrites only the years the batch touches.  A batch replayed
     after a failure merges to the same table, so the result is exactly-once.
     """
-    from serieslake.plans.revisions import merge_into_table
-
     rows = read_landed_observations(spark, source, max_files_per_trigger)
     cleaned = clean_observations(rows, keep=["landed_at"])
 
