@@ -19,7 +19,9 @@ from serieslake.operators import hierarchy, sketches
 from serieslake.operators.regression import linear_fit
 from serieslake.plans import (
     analytics,
+    archive,
     clean,
+    crosswalk,
     dynamics,
     feed_interface,
     file_schemas,
@@ -678,6 +680,13 @@ def population_known_at_landing(spark: SparkSession, source_dir: str) -> DataFra
     return population.population_known_at_landing(rows.select(*columns), population_history(spark, source_dir))
 
 
+def value_population_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each first-quarter value and each population figure of its year stood side by side."""
+    return population.value_population_periods(
+        landed_clean_rows(spark, source_dir), population_history(spark, source_dir), FIRST_QUARTER
+    )
+
+
 def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trend, season and rest of every quarterly value published unadjusted."""
     return dynamics.seasonal_adjustment(_current_rows(spark, source_dir), clean_series_rows(spark, source_dir))
@@ -732,3 +741,22 @@ def best_year_from_landed_files(spark: SparkSession, source_dir: str) -> DataFra
         _stored(survey_files.lookup(measure), "survey_measure"),
     )
     return _stored(best, "survey_best_year")
+
+
+def sector_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector labels of all surveys, grouped by meaning."""
+    labels = survey_files.lookup(survey_files.raw_lookup(*_readable_survey_files(spark, source_dir), "sector"))
+    return crosswalk.label_crosswalk(labels).withColumnsRenamed({"code": "sector_code", "label": "sector_name"})
+
+
+def deduplicated_file_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives every landed version of the surveys' files and restores it as a check.
+
+    Returns what each version added to the archive.
+    """
+    files, path = read_source(spark, source_dir, "survey_files"), scratch_path(spark, "file-archive")
+    report = archive.archive_versions(files, path)
+    damaged = [row.file_id for row in archive.damaged_versions(files, path).take(5)]
+    if damaged:
+        raise RuntimeError(f"the archive at {path} doesn't give back versions such as {damaged}")
+    return report
