@@ -117,21 +117,24 @@ def current_listings(pages: DataFrame) -> DataFrame:
     return latest.select("page_url", "_l.page_id", "_l.http_status")
 
 
+def target_path() -> F.Column:
+    """Where a listed file lands: its directory's last path segment, '/', and its name."""
+    return F.concat(F.regexp_extract("page_url", "([^/]+)/*$", 1), F.lit("/"), "name").alias("target_path")
+
+
 def build_manifest(pages: DataFrame) -> DataFrame:
     """``page_url, name, source_url, target_path`` of every current listing.
 
-    Only directories whose current fetch succeeded take part.  The landing
-    path is the directory's last path segment, '/', and the listed name.
+    Only directories whose current fetch succeeded take part.
     """
     current = current_listings(pages).filter(F.col("http_status") == 200).select("page_id")
     current_pages = pages.join(current, on="page_id", how="left_semi")
     items = page_items(current_pages)
-    directory = F.regexp_extract(F.col("page_url"), "([^/]+)/*$", 1)
     return items.select(
         "page_url",
         "name",
         F.concat(F.col("page_url"), F.col("name")).alias("source_url"),
-        F.concat(directory, F.lit("/"), F.col("name")).alias("target_path"),
+        target_path(),
     )
 
 
