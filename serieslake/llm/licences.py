@@ -1,6 +1,6 @@
 """Licence scans: which licence each file of a source tree is under.
 
-Every line of a file, and the file as a whole, is compared with licence
+Lines of a file, and runs of neighbouring lines, are compared with licence
 templates by the cosine of their sparse TF-IDF vectors.  A file that states no
 licence inherits that of the nearest directory above it that holds a licence
 file.
@@ -16,36 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.llm.licence_texts import TEMPLATES
 from serieslake.llm.words import ALPHANUMERIC, Words, hash_words, slices
+from serieslake.sources.tables import scratch_path
 
-#: Usual notices of common licences, by SPDX id.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-]
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-._].*)?$"
 
 
+#: Share of a line's weight that words of templates have at least, for it to be in a run.
+LIKE_A_LICENCE = 0.5
+
+
 class Templates:
-    """The templates' vocabulary, and their TF-IDF vectors once the frequencies are known."""
+    """The templates' vocabulary, their words' counts, and the words that each one needs."""
 
-    def __init__(self, templates: list[tuple[str, str]]):
-        self.names = [name for name, _ in templates]
-        words = hash_words(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC, lower=True)
+    def __init__(self, templates: list[tuple[str, str, str]]):
+        self.names = [name for name, _, _ in templates]
+        texts, needed = ([t[i] for t in templates] for i in (2, 1))
+        words = hash_words(pa.array(texts + needed, pa.string()), ALPHANUMERIC, lower=True)
         self.vocabulary, at = np.unique(words.hashes, return_inverse=True)
-        self.counts = np.zeros((len(templates), len(self.vocabulary)))
-        np.add.at(self.counts, (np.repeat(np.arange(len(templates)), np.diff(words.bounds)), at), 1)
+        both = np.zeros((2 * len(templates), len(self.vocabulary)))
+        np.add.at(both, (np.repeat(np.arange(len(both)), np.diff(words.bounds)), at), 1)
+        self.counts, self.needed = both[: len(templates)], both[len(templates) :] > 0
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or its size."""
@@ -53,12 +45,22 @@ class Templates:
         return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
 
 
-def _segments(words: Words) -> np.ndarray:
-    """For each word the line it is in; a text begins a new line."""
-    breaks = np.flatnonzero(words.data == 10)
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    changed = np.diff(np.searchsorted(breaks, words.starts), prepend=-1) + np.diff(text, prepend=-1)
-    return np.cumsum(changed > 0) - 1
+def _runs(words: Words, text: np.ndarray, share: np.ndarray) -> Iterator[np.ndarray]:
+    """For each word the segment it is in: its line, then two kinds of runs of lines.
+
+    Runs hold neighbouring lines that are ``LIKE_A_LICENCE``, first those without
+    a line between them that has no words, then all.  ``share`` is each word's
+    known and whole weight.
+    """
+    place = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+    new_text = np.diff(text, prepend=-1) > 0
+    line = np.cumsum((np.diff(place, prepend=-1) > 0) | new_text) - 1
+    yield line
+    known, whole = (np.bincount(line, weight) for weight in share)
+    like = (known >= LIKE_A_LICENCE * whole)[line]
+    broken = new_text | (np.diff(line, prepend=-1) > 0) & ~(like & np.r_[False, like[:-1]])
+    yield np.cumsum(broken | (np.diff(place, prepend=-1) > 1)) - 1
+    yield np.cumsum(broken) - 1
 
 
 def word_weights(files: DataFrame, templates: Templates) -> np.ndarray:
@@ -82,60 +84,71 @@ def word_weights(files: DataFrame, templates: Templates) -> np.ndarray:
     return np.array([*weights, math.log(1 + found.get(size, 0)) + 1])
 
 
-def state_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
+def state_licences(files: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
     """The licence that each file itself states: ``path, stated, similarity``.
 
-    ``similarity`` is the highest cosine of any line, or of the whole text, to
-    any template; ``stated`` is null below ``least``.
+    A line or run of lines states a licence if its cosine to a template is at
+    least ``least`` and it has all words that the template needs.  Of several, the
+    one that most of the text speaks for counts; ``similarity`` is its cosine.
+    Both are null if no licence is stated.
     """
     known = Templates(templates)
     weights = word_weights(files, known)
     vectors = known.counts * weights[:-1]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    def compare(segment: np.ndarray, word: np.ndarray, hashes: np.ndarray, best: np.ndarray, text_of: np.ndarray) -> None:
-        """Raises ``best`` (similarity, template) of each segment's text."""
-        known_word = word < len(weights) - 1
-        squares = weights[word] ** 2
-        # a segment's cosine is at most the share of its length that template words have
-        n = segment[-1] + 1
-        inside = np.bincount(segment, squares * known_word * np.bincount(segment, minlength=n)[segment], n)
-        keep = (inside >= least**2 * np.bincount(segment, squares, n))[segment]
-        segment, word, hashes = segment[keep], word[keep], hashes[keep]
-        if not len(segment):
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
+    # no segment can state a licence without the rarest word that one of its templates needs
+    markers = np.zeros(len(weights), bool)
+    markers[np.where(known.needed, weights[:-1], 0).argmax(axis=1)] = True
+
+    def compare(segment: np.ndarray, word: np.ndarray, hashes: np.ndarray, text: np.ndarray, best: np.ndarray) -> None:
+        """Raises ``best`` (length spoken for, template, cosine) of each segment's text."""
+        marked = np.zeros(segment[-1] + 1, bool)
+        marked[segment[markers[word]]] = True
+        at = np.flatnonzero(marked[segment])
+        if not len(at):
             return
-        order = np.lexsort((hashes, segment))
-        segment, word, hashes = segment[order], word[order], hashes[order]
+        at = at[np.lexsort((hashes[at], segment[at]))]
+        segment, word, hashes, text = segment[at], word[at], hashes[at], text[at]
         heads = np.flatnonzero(np.r_[True, (segment[1:] != segment[:-1]) | (hashes[1:] != hashes[:-1])])
         value = np.diff(np.r_[heads, len(segment)]) * weights[word[heads]]
-        segment, word = segment[heads], word[heads]
+        segment, word, text = segment[heads], word[heads], text[heads]
+        first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+        norms, text = np.sqrt(np.add.reduceat(value**2, first)), text[first]
+        # every segment left has a known word, and other words add nothing to a cosine
+        inside = word < len(weights) - 1
+        segment, word, value = segment[inside], word[inside], value[inside]
         first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        norms = np.sqrt(np.add.reduceat(value**2, first))
-        padded = np.vstack([vectors.T, np.zeros(len(vectors))])
-        cosines = np.add.reduceat(value[:, None] * padded[word], first) / norms[:, None]
-        for at, row in zip(text_of[segment[first]], cosines):
-            top = int(row.argmax())
-            if row[top] > best[at, 0]:
-                best[at] = row[top], top
+        ends = np.r_[first[1:], len(segment)]
+        likely = np.flatnonzero(np.sqrt(np.add.reduceat(value**2, first)) >= least * norms)
+        for i in likely:
+            own = word[first[i] : ends[i]]
+            cosines = value[first[i] : ends[i]] @ vectors[own] / norms[i]
+            top = int(cosines.argmax())
+            if cosines[top] < least:
+                continue
+            complete = known.needed[:, own].sum(axis=1) == known.needed.sum(axis=1)
+            top = int(np.where(complete, cosines, 0).argmax())
+            if complete[top] and cosines[top] >= least and cosines[top] * norms[i] > best[text[i], 0]:
+                best[text[i]] = cosines[top] * norms[i], top, cosines[top]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = hash_words(batch.column("text"), ALPHANUMERIC, lower=True)
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
-            word, line = known.find(words.hashes), _segments(words)
-            best = np.zeros((batch.num_rows, 2))
-            if len(word):
-                of_line = np.zeros(line[-1] + 1, np.int64)
-                of_line[line] = text
-                compare(line, word, words.hashes, best, of_line)
-                compare(text, word, words.hashes, best, np.arange(batch.num_rows))
-            stated = [known.names[int(top)] if value >= least else None for value, top in best]
-            yield pa.record_batch([batch.column("path"), pa.array(stated, pa.string()), pa.array(best[:, 0])], ["path", "stated", "similarity"])
+            word = known.find(words.hashes)
+            best = np.zeros((batch.num_rows, 3))
+            if markers[word].any():
+                squares = weights[word] ** 2
+                for segment in _runs(words, text, np.stack([squares * (word < len(weights) - 1), squares])):
+                    compare(segment, word, words.hashes, text, best)
+            stated = [known.names[int(top)] if length else None for length, top, _ in best]
+            similarity = pa.array(best[:, 2], mask=best[:, 0] == 0)
+            yield pa.record_batch([batch.column("path"), pa.array(stated, pa.string()), similarity], ["path", "stated", "similarity"])
 
     return files.select("path", "text").mapInArrow(scan, "path string, stated string, similarity double")
 
 
-def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
+def scan_licences(files: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
     """The licence of every file (``path``, ``text``) of a tree.
 
     Returns ``path``, ``stated`` and ``similarity`` (see ``state_licences``),
@@ -146,7 +159,9 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     null path has no directory; repeated rows are judged alike; other columns
     are not read.
     """
-    stated = state_licences(files, templates, least)
+    stored = scratch_path(files.sparkSession, "stated-licences")
+    state_licences(files, templates, least).write.parquet(stored)
+    stated = files.sparkSession.read.parquet(stored)
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     stated = stated.withColumn("folder", folder)
     name = F.substring_index("path", "/", -1)
