@@ -692,6 +692,11 @@ def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
     return dynamics.seasonal_adjustment(_current_rows(spark, source_dir), clean_series_rows(spark, source_dir))
 
 
+def forecast_next_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every series' next four quarters, and the same forecast of its last full year as a test."""
+    return dynamics.forecast_next_year(_current_rows(spark, source_dir))
+
+
 def trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of years in which each series grew at its own steady rate."""
     return dynamics.trend_breaks(current_annual_totals(spark, source_dir))

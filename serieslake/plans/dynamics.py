@@ -1,4 +1,4 @@
-"""How series move: seasons, breaks in their growth, and series that move alike."""
+"""How series move: seasons, forecasts, breaks in their growth, and series that move alike."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEASON_REACH = 3
 #: Fewest years between two breaks of a trend.
 SHORTEST_RUN = 5
+#: Full years that a forecast is drawn from.
+FORECAST_YEARS = 6
 #: Each band compares so many bits.  Profiles with a correlation of 0.9 agree in
 #: a bit with a chance of 0.857, so 64 bands miss about one pair in 600,000.
 BANDS, BAND_BITS = 64, 10
@@ -56,6 +58,38 @@ def seasonal_adjustment(current: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def forecast_next_year(current: DataFrame) -> DataFrame:
+    """The four quarters after each series' last full year, and a test on that year.
+
+    A year is full if all four quarters have a number.  A straight line through
+    the means of the last ``FORECAST_YEARS`` full years gives the level, and each
+    quarter keeps its mean distance from it.  Rows of kind ``test`` forecast the
+    last full year from those before it and have its ``actual`` values.  Series with
+    fewer than ``FORECAST_YEARS`` full years are left out.
+    """
+    numbers = current.filter(F.col("period").isin(QUARTERS) & ~F.isnan("value"))
+    years = numbers.groupBy("series_id", "year").agg(*[F.max(F.when(F.col("period") == q, F.col("value"))).alias(q) for q in QUARTERS]).dropna()
+    age = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("year"))) - 1
+    aged = years.withColumn("_age", age).filter(F.col("_age") <= FORECAST_YEARS)
+    mean = sum((F.col(q) for q in QUARTERS), F.lit(0.0)) / len(QUARTERS)
+
+    def fit(kind: str, newest: int) -> Column:
+        used = lambda value: F.when(F.col("_age").between(newest, newest + FORECAST_YEARS - 1), value)
+        quarters = [F.avg(used(F.col(q))).alias(q) for q in QUARTERS]
+        return F.struct(F.regr_slope(used(mean), used(F.col("year"))).alias("slope"), F.avg(used(F.col("year"))).alias("centre"), *quarters).alias(kind)
+
+    last = F.max_by(F.struct("year", *QUARTERS), "year").alias("last")
+    fits = aged.groupBy("series_id").agg(F.count("*").alias("n"), last, fit("test", 1), fit("forecast", 0)).filter(F.col("n") >= FORECAST_YEARS)
+
+    def row(kind: str, quarter: str) -> Column:
+        year = F.col("last.year") + int(kind == "forecast")
+        value = F.col(f"{kind}.{quarter}") + F.col(f"{kind}.slope") * (year - F.col(f"{kind}.centre"))
+        actual = F.col(f"last.{quarter}") if kind == "test" else F.lit(None).cast("double")
+        return F.struct(year.alias("year"), F.lit(quarter).alias("period"), F.lit(kind).alias("kind"), actual.alias("actual"), value.alias("forecast"))
+
+    return fits.select("series_id", F.inline(F.array(*[row(kind, q) for kind in ("test", "forecast") for q in QUARTERS])))
+
+
 def _squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared residuals and slope of the line through points i to j, for all runs that are long enough."""
     n = len(x)

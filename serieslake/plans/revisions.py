@@ -132,9 +132,10 @@ def merge_into_table(batch: DataFrame, path: str, staging_path: str) -> DataFram
     """Merges landed rows into the current-values table stored at ``path``.
 
     The table is partitioned by year, since most landings bring a few recent
-    years.  Only the years the batch touches are read, merged with it (latest
-    landing wins) and written back with a dynamic partition overwrite, through
-    ``staging_path`` because files cannot be overwritten while they are read.
+    years.  The batch's winners are stored first, so the years it touches are
+    known: only their files are read, merged with it (latest landing wins) and
+    written back with a dynamic partition overwrite, through ``staging_path``
+    because files cannot be overwritten while they are read.
     Merging the same batch again leaves the table unchanged.  Returns the table
     as read from ``path``.
     """
@@ -147,9 +148,11 @@ def merge_into_table(batch: DataFrame, path: str, staging_path: str) -> DataFram
             raise
         _by_year(latest).parquet(path)
         return reader.parquet(path)
-    touched = stored.join(latest.select("year").distinct(), "year", "left_semi")
-    _by_year(merge_current(touched, latest)).parquet(staging_path)
-    _by_year(reader.parquet(staging_path)).option("partitionOverwriteMode", "dynamic").parquet(path)
+    latest.write.parquet(f"{staging_path}/batch")
+    latest = reader.parquet(f"{staging_path}/batch")
+    years = [row.year for row in latest.select("year").distinct().collect()]
+    _by_year(merge_current(stored.filter(F.col("year").isin(years)), latest)).parquet(f"{staging_path}/merged")
+    _by_year(reader.parquet(f"{staging_path}/merged")).option("partitionOverwriteMode", "dynamic").parquet(path)
     return reader.parquet(path)
 
 
