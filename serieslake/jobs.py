@@ -11,6 +11,8 @@ table.  Parameters of the standard reports are module constants.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from serieslake.plans import (
     sql_reports,
     survey_files,
     sync,
+    withdrawals,
 )
 from serieslake.sources.files import write_files
 from serieslake.sources.json_document import POPULATION_RECORD, records_from_document
@@ -56,6 +59,10 @@ INDEX_BASE_YEAR = 2017
 PROFILE_YEARS = (2005, 2017)
 ALIKE_CORRELATION = 0.9
 
+# A data file whose landings from a certain time on are faulty.
+FAULTY_FILE = "pr/pr.data.0.Current"
+FAULTY_SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
 COMMENTS = {
     "raw_observations": "Observation rows of every landed data file, as published.",
     "raw_series": "Series metadata file as published, columns sanitised.",
@@ -400,6 +407,14 @@ def upsert_current_observations(spark: SparkSession, source_dir: str) -> DataFra
     return merged.select(*revisions.CURRENT_COLUMNS)
 
 
+def withdraw_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores observations, current values and best years, then takes a file's faulty landings back."""
+    labels = [rows(spark, source_dir) for rows in (clean_series_rows, clean_sector_rows, clean_measure_rows)]
+    rows = clean.clean_observations(source_observations(spark, source_dir), keep=["source_file", "landed_at"])
+    withdrawals.build_tables(rows, *labels)
+    return withdrawals.withdraw(spark, FAULTY_FILE, FAULTY_SINCE, *labels)
+
+
 def observation_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.observation_revisions(landed_clean_rows(spark, source_dir))
 

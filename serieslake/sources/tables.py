@@ -88,6 +88,23 @@ def store_table(
     return spark.table(full)
 
 
+def replace_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Writes ``df`` to a folder of its own and lets ``database.name`` name that folder.
+
+    ``df`` may read the table that it replaces, and others see either all old
+    rows or all new ones.  Returns the rows as written.
+    """
+    spark, full = df.sparkSession, f"`{ensure_database(df.sparkSession, database)}`.`{name}`"
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    if spark.catalog.tableExists(full):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {full}")
+    else:
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Reads a stored table by name."""
     return spark.table(f"`{database}`.`{name}`")
