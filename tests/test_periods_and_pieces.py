@@ -14,7 +14,7 @@ from serieslake import jobs
 from serieslake.operators.periods import overlaps, standing_periods
 from serieslake.operators.similar_sets import linked_groups, similar_sets
 from serieslake.plans import archive
-from serieslake.plans.crosswalk import label_crosswalk
+from serieslake.plans.crosswalk import _label_links, label_crosswalk
 from tests.compare import as_counter, canon
 from tests.conftest import data_dir
 
@@ -190,3 +190,25 @@ def test_deduplicated_file_archive(spark, sample):
     report = jobs.deduplicated_file_archive(spark, sample).collect()
     assert 0 < sum(r.new_bytes for r in report) < sum(r.size for r in report)
     assert all(r.new_pieces <= r.n_pieces and (r.n_pieces > 0) == (r.size > 0) for r in report)
+
+
+def test_labels_that_name_their_survey(spark):
+    """Made-up labels in which many surveys add words of their own, as their name or a remark."""
+    rng = random.Random(3)
+    base = ["Retail trade", "Retail trade, all", "Trade", "Steel", "Steel goods and tools", "Goods and tools", "Farm goods", "Mining"]
+    for surveys, percent_own in ((2, 0.9), (3, 0.6), (12, 0.8)):
+        rows = []
+        for survey in (f"s{i}" for i in range(surveys)):
+            for i, label in enumerate(rng.sample(base, 6)):
+                remark = rng.choice(["", " ours", f" {survey}x", f" {survey}x {survey}y"]) if rng.random() < 0.5 else ""
+                rows.append((survey, str(i), label + (f" ({survey})" if rng.random() < percent_own else "") + remark))
+        got = label_crosswalk(spark.createDataFrame(rows, "survey string, code string, label string"))
+        assert as_counter(got.collect()) == as_counter(plain_crosswalk(rows))
+
+
+def test_links_of_labels_grow_with_the_labels(spark):
+    """A label that every survey has, with the survey's name in it, isn't linked pair by pair."""
+    sets = [(f"retail s{i} trade", ["retail", f"s{i}", "trade"], f"s{i}", f"s{i}") for i in range(300)]
+    links = _label_links(spark.createDataFrame(sets, "id string, words array<string>, first string, last string"), 50)
+    assert 299 <= links.count() <= 4 * 300
+    assert linked_groups(links).select("group").distinct().count() == 1
