@@ -22,9 +22,10 @@ SEASON_REACH = 3
 SHORTEST_RUN = 5
 #: Full years that a forecast is drawn from.
 FORECAST_YEARS = 6
-#: Each band compares so many bits.  Profiles with a correlation of 0.9 agree in
-#: a bit with a chance of 0.857, so 64 bands miss about one pair in 600,000.
-BANDS, BAND_BITS = 64, 10
+#: Blocks that profiles are dealt into at least, and profiles of a block on average at most.
+FEWEST_BLOCKS, BLOCK_PROFILES = 8, 100_000
+#: Profiles on each side of a product that is held at once.
+TILE = 2048
 
 
 def seasonal_adjustment(current: DataFrame, series: DataFrame) -> DataFrame:
@@ -182,22 +183,40 @@ def yearly_profiles(totals: DataFrame, first_year: int, last_year: int) -> DataF
 
 
 def moving_alike(profiles: DataFrame, size: int, least: float) -> DataFrame:
-    """Pairs of profiles with a correlation of at least ``least``.
+    """All pairs of profiles, of ``size`` numbers each, with a correlation of at least ``least``.
 
-    Random hyperplanes give each profile a bit per side; profiles that agree in
-    all bits of a band are compared exactly, in the first band where they do.
-    Profiles of ``size`` numbers that agree this much meet nearly always.
+    Profiles are dealt into blocks, and every two blocks are compared as matrices in
+    a group of their own.  The number of blocks grows with that of the profiles, so a
+    group stays small; only pairs that are found become rows.
     """
-    planes = np.random.default_rng(5).normal(size=(BANDS, BAND_BITS, size)).round(6)
-    side = lambda plane: (_dot(F.col("profile"), plane) > 0).cast("int")
-    key = lambda band: F.aggregate(band, F.lit(0), lambda bits, plane: bits * 2 + side(plane))
-    table = F.from_json(F.lit(str(planes.tolist())), "array<array<array<double>>>")
-    keyed = profiles.withColumn("keys", F.transform(table, key))
-    banded = keyed.select("series_id", "profile", "keys", F.posexplode("keys").alias("band", "bits"))
-    a, b = banded.alias("a"), banded.alias("b")
-    first = F.array_position(F.zip_with("a.keys", "b.keys", lambda x, y: x == y), True) == F.col("a.band") + 1
-    meet = (F.col("a.band") == F.col("b.band")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.series_id") < F.col("b.series_id"))
-    pairs = a.join(b, meet).filter(first).select(
-        F.col("a.series_id").alias("series_a"), F.col("b.series_id").alias("series_b"), _dot(F.col("a.profile"), F.col("b.profile")).alias("correlation")
+    n = max(FEWEST_BLOCKS, profiles.count() // BLOCK_PROFILES + 1)
+    dealt = profiles.select(
+        "series_id", "profile", F.pmod(F.hash("series_id"), F.lit(n)).alias("own"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("other")
     )
-    return pairs.filter(F.col("correlation") >= least)
+
+    def compare(key: tuple[pa.Scalar, ...], group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(group)
+        own = rows["own"].to_numpy()
+        ids = rows["series_id"].to_numpy()
+        vectors = rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        left, right = (own == k.as_py() for k in key)
+        same = key[0] == key[1]
+        (ids_a, a), (ids_b, b) = ((ids[side], vectors[side]) for side in (left, right))
+        # Single precision finds the candidates, with room for its error.
+        rough_a, rough_b = a.astype(np.float32), b.astype(np.float32).T.copy()
+        for i in range(0, len(a), TILE):
+            for j in range(i if same else 0, len(b), TILE):
+                x, y = np.nonzero(rough_a[i : i + TILE] @ rough_b[:, j : j + TILE] >= least - 1e-5)
+                x, y = x + i, y + j
+                if same:
+                    x, y = x[x < y], y[x < y]
+                correlation = (a[x] * b[y]).sum(1)
+                x, y, correlation = (v[correlation >= least] for v in (x, y, correlation))
+                if len(x):
+                    first, second = ids_a[x], ids_b[y]
+                    ordered = first < second
+                    pair = [np.where(ordered, first, second), np.where(ordered, second, first)]
+                    yield pa.record_batch([*(pa.array(s, pa.string()) for s in pair), pa.array(correlation)], ["series_a", "series_b", "correlation"])
+
+    blocks = dealt.groupBy(F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    return blocks.applyInArrow(compare, "series_a string, series_b string, correlation double")

@@ -200,3 +200,19 @@ def test_series_moving_alike(spark):
     got = {(r.series_a, r.series_b): r.correlation for r in found}
     assert len(want) > 300 and len(got) == len(found) and set(got) <= set(want) and len(got) >= 0.99 * len(want)
     assert all(c == pytest.approx(want[pair], abs=1e-9) for pair, c in got.items())
+
+
+def test_profiles_of_several_blocks_are_all_compared(spark, monkeypatch, work_dir):
+    """Random profiles in small blocks and tiles: every pair is found once, and no table is sent whole to all tasks."""
+    monkeypatch.setattr(dynamics, "BLOCK_PROFILES", 30)
+    monkeypatch.setattr(dynamics, "TILE", 7)
+    vectors = np.random.default_rng(8).normal(size=(400, 4))
+    vectors -= vectors.mean(1, keepdims=True)
+    vectors /= np.sqrt((vectors**2).sum(1, keepdims=True))
+    rows = [(f"s{i}", v.tolist()) for i, v in enumerate(vectors)]
+    spark.createDataFrame(rows, "series_id string, profile array<double>").write.parquet(f"{work_dir}/profiles")
+    found = dynamics.moving_alike(spark.read.parquet(f"{work_dir}/profiles"), 4, 0.9)
+    between = vectors @ vectors.T
+    want = Counter(tuple(sorted((f"s{i}", f"s{j}"))) for i, j in zip(*np.nonzero(between >= 0.9)) if i < j)
+    assert len(want) > 1000 and Counter((r.series_a, r.series_b) for r in found.collect()) == want
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
