@@ -162,3 +162,11 @@ def test_number_of_landed_files_ignores_input_tasks(spark, small_dir, work_dir):
 def test_revisions_move_rows_once(spark, small_dir):
     plan = revisions.observation_revisions(jobs.landed_clean_rows(spark, small_dir))
     assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_best_year_history_moves_landed_rows_once(spark, small_dir):
+    """Comparing versions needs no further shuffle after the rows have moved to their series and year."""
+    rows = jobs.landed_clean_rows(spark, small_dir)
+    plan = revisions.best_year_history(rows)._jdf.queryExecution().executedPlan().toString()
+    by_key = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "period" in line.split("hashpartitioning(")[1].split("),")[0]]
+    assert "REPARTITION_BY_COL" in plan and not by_key
