@@ -57,8 +57,9 @@ def orphan_observations(observations: DataFrame, series: DataFrame) -> DataFrame
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    known = series.select("series_id").distinct()
-    return per_series.join(known, on="series_id", how="left_anti")
+    # An anti join would be moved below the counts, where it has to sort every observation row.
+    known = series.select("series_id", F.lit(True).alias("_known")).distinct()
+    return per_series.join(known, on="series_id", how="left").filter(F.col("_known").isNull()).drop("_known")
 
 
 def unlabeled_series(series: DataFrame, sector: DataFrame, measure: DataFrame) -> DataFrame:
