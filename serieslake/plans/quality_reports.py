@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.text import parse_int, trim_spaces
+from serieslake.operators.moves import move_to_keys
 from serieslake.operators.quality import failing_any, failure_reasons, rule_counts
 from serieslake.plans.clean import (
     OBSERVATION_COLUMNS,
@@ -88,7 +89,8 @@ def unlabeled_series(series: DataFrame, sector: DataFrame, measure: DataFrame) -
 def duplicate_observations(raw: DataFrame) -> DataFrame:
     """Raw rows occurring more than once (all columns equal, nulls equal)."""
     return (
-        raw.groupBy(*RAW_OBSERVATION_COLUMNS)
+        move_to_keys(raw, RAW_OBSERVATION_COLUMNS, n_rows)
+        .groupBy(*RAW_OBSERVATION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
