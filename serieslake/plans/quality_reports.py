@@ -86,8 +86,12 @@ def unlabeled_series(series: DataFrame, sector: DataFrame, measure: DataFrame) -
     ).filter(F.col("missing").isNotNull())
 
 
-def duplicate_observations(raw: DataFrame) -> DataFrame:
-    """Raw rows occurring more than once (all columns equal, nulls equal)."""
+def duplicate_observations(raw: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Raw rows occurring more than once (all columns equal, nulls equal).
+
+    Most rows occur once, so they are moved before they are counted: counts kept
+    where the rows are read would hold nearly every row.
+    """
     return (
         move_to_keys(raw, RAW_OBSERVATION_COLUMNS, n_rows)
         .groupBy(*RAW_OBSERVATION_COLUMNS)
