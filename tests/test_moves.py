@@ -21,7 +21,7 @@ def test_orphans_are_counted_before_they_are_looked_up(spark, small_dir):
 
 
 @pytest.mark.parametrize("name, moves", [
-    ("duplicate_observations", 1), ("observation_revisions", 1), ("series_trend_fit", 1)
+    ("duplicate_observations", 1), ("observation_revisions", 1), ("series_trend_fit", 1), ("totals_at_every_level", 2)
 ])
 def test_tasks_have_a_bounded_number_of_rows(spark, small_dir, name, moves):
     assert physical(getattr(jobs, name)(spark, small_dir)).count("REPARTITION_BY_NUM") == moves
