@@ -14,6 +14,7 @@ import pytest
 
 from serieslake import jobs
 from serieslake.plans import revisions, survey_files
+from serieslake.plans.raw import land_observations, read_observation_files
 from serieslake.sources.tsv import read_tsv, write_landings
 from tests.compare import as_counter
 from tests.conftest import data_dir
@@ -170,3 +171,11 @@ def test_best_year_history_moves_landed_rows_once(spark, small_dir):
     plan = revisions.best_year_history(rows)._jdf.queryExecution().executedPlan().toString()
     by_key = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "period" in line.split("hashpartitioning(")[1].split("),")[0]]
     assert "REPARTITION_BY_COL" in plan and not by_key
+
+
+def test_landings_are_checked_against_their_header(spark, small_dir, work_dir):
+    header = land_observations(jobs.source_observations(spark, small_dir), work_dir)
+    looked_up, given = (read_observation_files(spark, work_dir, names) for names in (None, header))
+    assert given.columns == looked_up.columns and as_counter(given.collect()) == as_counter(looked_up.collect())
+    with pytest.raises(Exception, match="header"):
+        read_observation_files(spark, work_dir, ["other", *header[1:]]).collect()
