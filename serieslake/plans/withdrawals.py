@@ -1,9 +1,11 @@
 """Taking back landings that proved faulty, and repairing the tables built on them.
 
 The repaired tables are those that the remaining rows alone would give.  Only keys
-and series with withdrawn rows are computed again.  What to repair follows from
-the table of withdrawn rows, so a withdrawal that failed half-way is finished by
-running it again, and one that is complete changes nothing more.
+with withdrawn rows are computed again, and only rows of their years are moved for
+that: a data file mostly brings a few recent years, the tables hold decades.  What
+to repair follows from the table of withdrawn rows, so a withdrawal that failed
+half-way is finished by running it again, and one that is complete changes nothing
+more.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.operators.moves import move_to_keys
 from serieslake.plans import analytics
 from serieslake.plans.revisions import CURRENT_COLUMNS, KEY, current_observations
 from serieslake.sources.tables import read_table, replace_table, scratch_path
@@ -25,7 +28,9 @@ OBSERVATIONS, CURRENT, BEST_YEAR, WITHDRAWN = TABLES = (
 def build_tables(rows: DataFrame, series: DataFrame, sector: DataFrame, measure: DataFrame) -> None:
     """Stores clean ``rows`` (with ``source_file, landed_at``) and the tables built on them."""
     rows = replace_table(rows, OBSERVATIONS)
-    current = replace_table(current_observations(rows), CURRENT)
+    # A series' year stays in one task, which then also sums its quarters before they move.
+    moved = move_to_keys(rows, ["series_id", "year"], rows.count())
+    current = replace_table(current_observations(moved), CURRENT)
     replace_table(analytics.best_year_per_series(current, series, sector, measure), BEST_YEAR)
     replace_table(rows.limit(0), WITHDRAWN)
 
@@ -47,16 +52,20 @@ def withdraw(
     rows = replace_table(rows.filter(~faulty), OBSERVATIONS)
 
     current, keys = read_table(spark, CURRENT), withdrawn.filter(faulty).select(*KEY).distinct()
+    touched_year = F.col("year").isin([row.year for row in keys.select("year").distinct().collect()])
+    others, current, rows = current.filter(~touched_year), current.filter(touched_year), rows.filter(touched_year)
     before = current.join(keys, _same_key(current, keys), "left_semi")
     after = current_observations(rows.join(keys, _same_key(rows, keys), "left_semi")).select(*CURRENT_COLUMNS)
     folder = scratch_path(spark, "withdrawal")
     before.write.parquet(f"{folder}/before")
     after.write.parquet(f"{folder}/after")
     before, after = (spark.read.parquet(f"{folder}/{name}") for name in ("before", "after"))
-    current = replace_table(current.join(keys, _same_key(current, keys), "left_anti").unionByName(after), CURRENT)
+    untouched = current.join(keys, _same_key(current, keys), "left_anti")
+    current = replace_table(others.unionByName(untouched).unionByName(after), CURRENT)
 
     touched, best = keys.select("series_id").distinct(), read_table(spark, BEST_YEAR)
-    again = analytics.best_year_per_series(current.join(touched, "series_id", "left_semi"), series, sector, measure)
+    # Best years are far fewer rows than current values, so series are picked from those.
+    again = analytics.best_year_per_series(current, series, sector, measure).join(touched, "series_id", "left_semi")
     replace_table(best.join(touched, "series_id", "left_anti").unionByName(again), BEST_YEAR)
 
     row = [c for c in CURRENT_COLUMNS if c not in KEY]

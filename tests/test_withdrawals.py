@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +53,27 @@ def test_withdraw_landings(spark, sample):
     assert tables() == expected
     assert withdrawals.withdraw(spark, jobs.FAULTY_FILE, jobs.FAULTY_SINCE, *labels).count() == 0
     assert tables() == expected
+
+
+def test_only_rows_of_touched_years_move(spark, small_dir, monkeypatch):
+    # Made-up rows: a full history, then a faulty file with two recent years.
+    good, bad = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2021, 2022))
+    rows = [("S", y, "Q01", float(y), None, "all", good) for y in range(1990, 2021)]
+    rows += [("S", y, p, 1.0, None, "recent", bad) for y in (2019, 2020) for p in ("Q01", None)]
+    columns = "series_id string, year int, period string, value double, footnote_codes string, source_file string, landed_at timestamp"
+    labels = [f(spark, small_dir) for f in (jobs.clean_series_rows, jobs.clean_sector_rows, jobs.clean_measure_rows)]
+    withdrawals.build_tables(spark.createDataFrame(rows, columns), *labels)
+
+    plans, replace = {}, withdrawals.replace_table
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return replace(df, name)
+
+    monkeypatch.setattr(withdrawals, "replace_table", noted)
+    changes = withdrawals.withdraw(spark, "recent", bad, *labels).collect()
+    assert {(r.year, r.period, r.action, r.new_value) for r in changes} == {
+        (2019, "Q01", "restored", 2019.0), (2020, "Q01", "restored", 2020.0), (2019, None, "removed", None), (2020, None, "removed", None)
+    }
+    assert {(r.year, r.value) for r in read_table(spark, withdrawals.CURRENT).collect()} == {(y, float(y)) for y in range(1990, 2021)}
+    assert re.search(r"year#\d+ IN \((2019,2020|2020,2019)\)", plans[withdrawals.CURRENT])
