@@ -82,10 +82,11 @@ def start_annual_totals(
 
     Each micro-batch writes the totals it changed to the batch log at
     ``log_path``; ``latest_per_key(log, ["series_id", "year"])`` gives the
-    current totals.
+    current totals.  Rows move to their series and year before they are grouped, so
+    that a few large files aren't sorted in as few tasks.
     """
     rows = read_landed_observations(spark, source, max_files_per_trigger)
-    cleaned = clean_observations(rows, keep=["landed_at"])
+    cleaned = clean_observations(rows, keep=["landed_at"]).repartition("series_id", "year")
     writer = current_annual_totals(cleaned).writeStream.option("checkpointLocation", checkpoint).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
