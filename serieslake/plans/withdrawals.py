@@ -1,11 +1,11 @@
 """Taking back landings that proved faulty, and repairing the tables built on them.
 
 The repaired tables are those that the remaining rows alone would give.  Only keys
-with withdrawn rows are computed again, and only rows of their years are moved for
-that: a data file mostly brings a few recent years, the tables hold decades.  What
-to repair follows from the table of withdrawn rows, so a withdrawal that failed
-half-way is finished by running it again, and one that is complete changes nothing
-more.
+with withdrawn rows are computed again.  For that, only current values that landed
+since then and rows of their years are moved: a data file mostly brings a few recent
+years, the tables hold decades.  What to repair follows from the table of withdrawn
+rows, so a withdrawal that failed half-way is finished by running it again, and one
+that is complete changes nothing more.
 """
 
 from __future__ import annotations
@@ -52,14 +52,17 @@ def withdraw(
     rows = replace_table(rows.filter(~faulty), OBSERVATIONS)
 
     current, keys = read_table(spark, CURRENT), withdrawn.filter(faulty).select(*KEY).distinct()
-    touched_year = F.col("year").isin([row.year for row in keys.select("year").distinct().collect()])
-    others, current, rows = current.filter(~touched_year), current.filter(touched_year), rows.filter(touched_year)
-    before = current.join(keys, _same_key(current, keys), "left_semi")
-    after = current_observations(rows.join(keys, _same_key(rows, keys), "left_semi")).select(*CURRENT_COLUMNS)
+    # The latest landing wins, so a current value that landed earlier has no withdrawn row or is repaired already.
+    late = F.coalesce(F.col("landed_at") >= F.lit(since), F.lit(False))
+    others, current = current.filter(~late), current.filter(late)
     folder = scratch_path(spark, "withdrawal")
-    before.write.parquet(f"{folder}/before")
+    current.join(keys, _same_key(current, keys), "left_semi").write.parquet(f"{folder}/before")
+    before = spark.read.parquet(f"{folder}/before")
+
+    rows = rows.filter(F.col("year").isin([row.year for row in before.select("year").distinct().collect()]))
+    after = current_observations(rows.join(before, _same_key(rows, before), "left_semi")).select(*CURRENT_COLUMNS)
     after.write.parquet(f"{folder}/after")
-    before, after = (spark.read.parquet(f"{folder}/{name}") for name in ("before", "after"))
+    after = spark.read.parquet(f"{folder}/after")
     untouched = current.join(keys, _same_key(current, keys), "left_anti")
     current = replace_table(others.unionByName(untouched).unionByName(after), CURRENT)
 

@@ -55,7 +55,7 @@ def test_withdraw_landings(spark, sample):
     assert tables() == expected
 
 
-def test_only_rows_of_touched_years_move(spark, small_dir, monkeypatch):
+def test_only_values_landed_since_the_fault_move(spark, small_dir, monkeypatch):
     # Made-up rows: a full history, then a faulty file with two recent years.
     good, bad = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2021, 2022))
     rows = [("S", y, "Q01", float(y), None, "all", good) for y in range(1990, 2021)]
@@ -76,4 +76,4 @@ def test_only_rows_of_touched_years_move(spark, small_dir, monkeypatch):
         (2019, "Q01", "restored", 2019.0), (2020, "Q01", "restored", 2020.0), (2019, None, "removed", None), (2020, None, "removed", None)
     }
     assert {(r.year, r.value) for r in read_table(spark, withdrawals.CURRENT).collect()} == {(y, float(y)) for y in range(1990, 2021)}
-    assert re.search(r"year#\d+ IN \((2019,2020|2020,2019)\)", plans[withdrawals.CURRENT])
+    assert re.search(r"Filter .*landed_at#\d+ >= 2022-01-01", plans[withdrawals.CURRENT])
